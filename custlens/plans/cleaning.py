@@ -131,3 +131,53 @@ def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing_summary(invoice_lines(spark, data_dir))
+
+
+def preprocess_invoice_feed(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Dropped CSV lines → tolerant parse → typing and filters → clean rows with file_name, line_no.
+
+    When `out_dir` is given, the clean table, the summary row and the rejected
+    files are written there.
+    """
+    from custlens.sources.csv_drops import parse_csv_drops, rejected_files
+
+    raw = parse_csv_drops(lines)
+    clean = clean_with_source(raw)
+    if out_dir:
+        clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+        preprocessing_summary(raw.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/summary")
+        rejected_files(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
+        return clean.sparkSession.read.parquet(f"{out_dir}/clean")
+    return clean
+
+
+def clean_with_source(raw: DataFrame) -> DataFrame:
+    """Clean rows that keep their source file_name and line_no."""
+    require_columns(raw, RAW_COLUMNS, "raw invoice lines")
+    typed = raw.select(
+        "file_name",
+        "line_no",
+        F.col("invoice").alias("Invoice"),
+        F.col("stock_code").alias("StockCode"),
+        F.coalesce(F.col("description"), F.lit("Unknown")).alias("Description"),
+        decimal_or_null(F.col("quantity")).alias("Quantity"),
+        strict_timestamp_ntz(F.col("invoice_date")).alias("InvoiceDate"),
+        decimal_or_null(F.col("price")).alias("Price"),
+        whole_number_or_null(F.col("customer_id")).alias("CustomerID"),
+        F.coalesce(F.col("country"), F.lit("Unknown")).alias("Country"),
+    )
+    keep = (
+        F.col("InvoiceDate").isNotNull()
+        & F.col("CustomerID").isNotNull()
+        & (F.col("Quantity") > 0)
+        & (F.col("Price") > 0)
+    )
+    return typed.where(keep).select(
+        "file_name", "line_no", *CLEAN_COLUMNS[:-1], (F.col("Quantity") * F.col("Price")).alias("TotalAmount")
+    )
+
+
+def preprocess_invoice_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from custlens.sources.tables import read_table
+
+    return preprocess_invoice_feed(read_table(spark, data_dir, "invoice_csv"))
