@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.operators.histogram import equal_width_histogram
-from custlens.operators.ranking import exact_quantiles
+from custlens.operators.ranking import exact_quantiles_by
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.plans.features import clv_dataset
 from custlens.sources.tables import RAW_COLUMNS, invoice_lines
@@ -25,36 +25,26 @@ def eda_customer_stats(clean: DataFrame) -> DataFrame:
 def eda_describe(clean: DataFrame, columns: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max per numeric column.
 
-    Moments come from one aggregate pass; quartiles from the exact distributed
-    quantile operator (no single task holds all values).
+    The columns are unpivoted into (column, value) rows, so moments and the
+    exact distributed quartiles of every column come from one grouped pass.
     """
-    parts = []
-    for c in columns:
-        moments = clean.agg(
-            F.count(c).alias("count"),
-            F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"),
-            F.min(c).cast("double").alias("min"),
-            F.max(c).cast("double").alias("max"),
-        )
-        quarts = exact_quantiles(clean.select(c), c, [0.25, 0.5, 0.75])
-        parts.append(
-            moments.crossJoin(quarts).select(
-                F.lit(c).alias("column"),
-                "count",
-                "mean",
-                "std",
-                "min",
-                F.col("q_0").alias("q25"),
-                F.col("q_1").alias("q50"),
-                F.col("q_2").alias("q75"),
-                "max",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = clean.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+        ).alias("kv")
+    ).select("kv.column", "kv.value")
+    moments = long.groupBy("column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    quarts = exact_quantiles_by(long, ["column"], "value", [0.25, 0.5, 0.75])
+    return moments.join(quarts, "column", "left").select(
+        "column", "count", "mean", "std", "min",
+        F.col("q_0").alias("q25"), F.col("q_1").alias("q50"), F.col("q_2").alias("q75"), "max",
+    )
 
 
 def eda_missing(raw: DataFrame) -> DataFrame:

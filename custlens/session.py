@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for outputs a job owns."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one input feeds several scans (scalar subqueries, repeated
+    aggregates), so upstream work runs once and a lost executor recomputes
+    from the checkpoint instead of the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
