@@ -54,6 +54,9 @@ class Trained:
     churn_report: DataFrame | None = None
     scored: DataFrame | None = None
     report: dict = field(default_factory=dict)
+    clv_data: DataFrame | None = None
+    churn_data: DataFrame | None = None
+    out_dir: str | None = None
 
 
 def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), horizon_days: int = 90) -> Trained:
@@ -102,7 +105,7 @@ def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), ho
         "churn_best_model": churn_best,
         "high_clv_threshold": threshold,
     }
-    return Trained(seg_all, clv_full, churn_full, threshold, clv_report, churn_report, scored, report)
+    return Trained(seg_all, clv_full, churn_full, threshold, clv_report, churn_report, scored, report, clv_data, churn_data)
 
 
 def training_report(t: Trained) -> DataFrame:
@@ -148,8 +151,11 @@ def save_trained(spark: SparkSession, t: Trained, out_dir: str) -> None:
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(out_dir, "manifest")
     )
-    if t.scored is not None:
-        t.scored.write.mode("overwrite").parquet(os.path.join(out_dir, "scored_customers"))
+    tables = {"scored_customers": t.scored, "clv_report": t.clv_report, "churn_report": t.churn_report,
+              "clv_training_set": t.clv_data, "churn_training_set": t.churn_data}
+    for name, df in tables.items():
+        if df is not None:
+            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     if t.clv_report is not None:
         training_report(t).write.mode("overwrite").parquet(os.path.join(out_dir, "training_report"))
         clv_importance(t).write.mode("overwrite").parquet(os.path.join(out_dir, "clv_feature_importance"))
@@ -162,7 +168,12 @@ def load_trained(spark: SparkSession, out_dir: str) -> Trained:
     clv = models.ClvModel(m["clv"]["kind"], models.Design.from_json(m["clv"]["design"]),
                           {k: _load_ml(v) for k, v in m["clv"]["models"].items()})
     churn = models.ChurnModel(m["churn"]["kind"], models.Design.from_json(m["churn"]["design"]), _load_ml(m["churn"]["model"]))
-    return Trained(seg, clv, churn, m["threshold"], report=m["report"])
+    def table(name):
+        path = os.path.join(out_dir, name)
+        return spark.read.parquet(path) if os.path.exists(path) else None
+
+    return Trained(seg, clv, churn, m["threshold"], table("clv_report"), table("churn_report"), table("scored_customers"),
+                   m["report"], table("clv_training_set"), table("churn_training_set"), out_dir)
 
 
 def _importance(names: list[str], model) -> list[tuple[str, float]]:
@@ -289,10 +300,4 @@ def oof_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t_dir = trained_dir(spark, data_dir)
-    return spark.read.parquet(os.path.join(t_dir, "training_report")).where(F.col("task") == "churn").groupBy("model").pivot(
-        "metric", ["accuracy", "precision", "recall", "f1", "brier", "roc_auc", "cv_auc_mean", "cv_auc_std"]
-    ).agg(F.first("value")).join(
-        spark.read.parquet(os.path.join(t_dir, "training_report")).where(F.col("task") == "churn").select("model", "is_best").distinct(),
-        "model",
-    )
+    return trained_for(spark, data_dir).churn_report
