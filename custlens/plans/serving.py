@@ -100,7 +100,8 @@ def _churn_inputs(features: DataFrame, t: Trained) -> DataFrame:
 
 
 def score_requests(
-    requests: DataFrame, features: DataFrame, t: Trained, model_version: Column, errors_path: str | None = None
+    requests: DataFrame, features: DataFrame, t: Trained, model_version: Column, errors_path: str | None = None,
+    explanations: bool = True,
 ) -> DataFrame:
     """Score every valid request; explanations only for requests that ask for them.
 
@@ -114,14 +115,17 @@ def score_requests(
     feats = features.join(wanted, KEY, "left_semi")
     scored = score_features(feats, t, model_version)
     # Explanations: only customers with at least one request asking for them.
-    explain_ids = ok.where(F.col("include_explanations")).select(F.col("customer_id").alias(KEY)).distinct()
-    to_explain = _churn_inputs(features.join(explain_ids, KEY, "left_semi"), t)
-    background = models.background_sample(t.churn_data, BACKGROUND_ROWS)
-    contrib = explain_rows(t, "churn", to_explain, background)
-    lines = explain.explanation_lines(explain.top_features(contrib, TOP_DRIVERS))
-    drivers = lines.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_l")).select(
-        KEY, F.transform("_l", lambda x: x["line"]).alias("drivers")
-    )
+    if explanations:
+        explain_ids = ok.where(F.col("include_explanations")).select(F.col("customer_id").alias(KEY)).distinct()
+        to_explain = _churn_inputs(features.join(explain_ids, KEY, "left_semi"), t)
+        background = models.background_sample(t.churn_data, BACKGROUND_ROWS)
+        contrib = explain_rows(t, "churn", to_explain, background)
+        lines = explain.explanation_lines(explain.top_features(contrib, TOP_DRIVERS))
+        drivers = lines.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_l")).select(
+            KEY, F.transform("_l", lambda x: x["line"]).alias("drivers")
+        )
+    else:
+        drivers = scored.select(KEY, F.array().cast("array<string>").alias("drivers")).limit(0)
     v, p, s = decisions.normalised_scores(scored)
     d = decisions.decision(v, p, s)
     per_customer = scored.select(
