@@ -138,21 +138,15 @@ def elbow_inertia(scaled: DataFrame, min_k: int = MIN_K, max_k: int = MAX_K, see
 
 def choose_k(inertia: DataFrame) -> Column:
     """Elbow rule as a scalar subquery: the middle k of the triple whose second difference
-    has the largest absolute value; first wins ties; fewer than 3 ks → smallest k."""
+    has the largest absolute value; first wins ties; fewer than 3 ks → smallest k.
+    The inertia table has one row per k (≤ 9 rows), so its window is tiny."""
     w = Window.orderBy("k")
     d2 = inertia.select(
-        "k",
-        (F.lead("inertia").over(w) - 2 * F.col("inertia") + F.lag("inertia").over(w)).alias("d2"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
-        F.min("k").over(Window.partitionBy()).alias("kmin"),
+        "k", (F.lead("inertia").over(w) - 2 * F.col("inertia") + F.lag("inertia").over(w)).alias("d2")
     )
-    pick = d2.select(
-        F.when(F.col("n") < 3, F.col("kmin")).otherwise(
-            F.min_by(F.col("k"), F.struct(-F.abs(F.col("d2")), F.col("k"))).over(Window.partitionBy())
-        ).alias("chosen"),
-        "d2", "n",
-    )
-    return pick.where(F.col("d2").isNotNull() | (F.col("n") < 3)).agg(F.first("chosen")).scalar()
+    best = d2.where(F.col("d2").isNotNull()).agg(F.min_by("k", F.struct(-F.abs(F.col("d2")), F.col("k"))).alias("k"))
+    smallest = inertia.agg(F.min("k").alias("k"))
+    return smallest.crossJoin(best.withColumnRenamed("k", "b")).select(F.coalesce("b", "k")).scalar()
 
 
 def choose_k_local(inertia: dict[int, float]) -> int:
