@@ -145,7 +145,14 @@ def customer_ids(features: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def build_analytics_store(clean: DataFrame, out_dir: str) -> DataFrame:
-    """Write the six aggregate tables under out_dir and return the KPI row."""
+    """Write the six aggregate tables under out_dir and return the KPI row.
+
+    The clean lines are staged once as Parquet, so the six aggregates read
+    typed, column-pruned data instead of each re-parsing the raw input.
+    """
+    from custlens.session import stage_table
+
+    clean = stage_table(clean, "clean")
     tables = {
         "monthly_revenue": monthly_revenue(clean),
         "country_revenue": country_revenue(clean),

@@ -126,7 +126,10 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
 
 
 def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(invoice_lines(spark, data_dir))
+    """Clean the raw lines and write the clean table (returned as written)."""
+    from custlens.session import write_and_read
+
+    return write_and_read(clean_transactions(invoice_lines(spark, data_dir)), "clean_transactions")
 
 
 def preprocessing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,4 +183,8 @@ def clean_with_source(raw: DataFrame) -> DataFrame:
 def preprocess_invoice_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from custlens.sources.tables import read_table
 
-    return preprocess_invoice_feed(read_table(spark, data_dir, "invoice_csv"))
+    import uuid
+
+    from custlens.session import work_path
+
+    return preprocess_invoice_feed(read_table(spark, data_dir, "invoice_csv"), work_path(spark, "invoice_feed", uuid.uuid4().hex))

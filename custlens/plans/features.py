@@ -236,7 +236,10 @@ def build_feature_store(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     clean_path, features_path, meta_path = (f"{out_dir}/clean", f"{out_dir}/features", f"{out_dir}/meta")
-    clean_transactions(raw).write.mode("overwrite").parquet(clean_path)
+    clean = clean_transactions(raw)
+    if clean.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        clean = clean.repartition(spark.sparkContext.defaultParallelism)
+    clean.write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     customer_features(clean).write.mode("overwrite").parquet(features_path)
     features = spark.read.parquet(features_path)
@@ -343,6 +346,15 @@ def customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_features(_clean(spark, data_dir))
 
 
+def feature_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, write the clean table, the feature table and its metadata row; return the features."""
+    import uuid
+
+    from custlens.session import work_path
+
+    return build_feature_store(invoice_lines(spark, data_dir), work_path(spark, "feature_store", uuid.uuid4().hex))
+
+
 def rfm_at_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_at_snapshot(_clean(spark, data_dir))
 

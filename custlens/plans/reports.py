@@ -104,7 +104,13 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str = "invoice_l
 # ---------------------------------------------------------------- jobs
 
 def report_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_summary(aggregates.kpis(clean_transactions(invoice_lines(spark, data_dir))))
+    """Write the workbook tables and return its Summary table."""
+    import uuid
+
+    from custlens.session import stage_table, work_path
+
+    clean = stage_table(clean_transactions(invoice_lines(spark, data_dir)), "clean")
+    return export_workbook(clean, work_path(spark, "workbook", uuid.uuid4().hex))
 
 
 def dataset_fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:

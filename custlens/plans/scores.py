@@ -210,6 +210,13 @@ def latest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_scores(read_table(spark, data_dir, "scored_customers"))
 
 
+def current_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the scoring runs and write the current-scores table (returned as written)."""
+    from custlens.session import write_and_read
+
+    return write_and_read(latest_scores_job(spark, data_dir), "current_scores")
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_scores_job(spark, data_dir)
 

@@ -321,9 +321,17 @@ def elbow_inertia_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm = _rfm(spark, data_dir).cache()
+    """Fit segments, save scaler/centres/labels and write the segments table (returned as written)."""
+    import uuid
+
+    from custlens.session import materialize, work_path
+
+    rfm = materialize(_rfm(spark, data_dir))
     seg, _ = fit_segmenter(rfm)
-    return segment_customers(rfm, seg)
+    out = work_path(spark, "segments", uuid.uuid4().hex)
+    save_segmenter(spark, seg, f"{out}/segmenter")
+    segment_customers(rfm, seg).write.mode("overwrite").parquet(f"{out}/segments")
+    return spark.read.parquet(f"{out}/segments")
 
 
 def rfm_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -264,7 +264,9 @@ def score_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_for(spark, data_dir)
     feats = customer_features(_clean(spark, data_dir))
     version = production_version(read_table(spark, data_dir, "model_registry"))
-    return score_features(feats, t, version)
+    from custlens.session import write_and_read
+
+    return write_and_read(score_features(feats, t, version), "scored_customers")
 
 
 def clv_design_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:

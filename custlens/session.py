@@ -66,3 +66,30 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    Unlike `materialize`, later scans of a written table are column-pruned and
+    split like any Parquet input, so several narrow branches can read it
+    cheaply; the write also cuts the lineage.
+    """
+    import uuid
+
+    path = work_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallel:
+        # Few, large input splits (big row groups) would leave most cores idle on every later scan.
+        df = df.repartition(parallel)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_and_read(df: DataFrame, *parts: str) -> DataFrame:
+    """Write `df` as a Parquet table under the shared folder and return the written table."""
+    import uuid
+
+    path = work_path(df.sparkSession, *parts, uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
