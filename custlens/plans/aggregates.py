@@ -162,10 +162,21 @@ def build_analytics_store(clean: DataFrame, out_dir: str) -> DataFrame:
         "kpis": kpis(clean),
     }
     for name, df in tables.items():
+        if name in ("customer_monthly", "customer_products"):
+            df = by_customer(df)
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return read_aggregate(clean.sparkSession, out_dir, "kpis")
 
 
+def by_customer(df: DataFrame) -> DataFrame:
+    """Range-partition and sort a customer-grain table by CustomerID before writing, so
+    a lookup of one customer reads only the files and row groups whose min/max
+    statistics contain it. Rows per customer are bounded (months, top 15), so the
+    ranges stay balanced."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, "CustomerID").sortWithinPartitions("CustomerID")
+
+
 def read_aggregate(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
     if name not in AGGREGATE_TABLES:

@@ -241,7 +241,9 @@ def build_feature_store(raw: DataFrame, out_dir: str) -> DataFrame:
         clean = clean.repartition(spark.sparkContext.defaultParallelism)
     clean.write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    customer_features(clean).write.mode("overwrite").parquet(features_path)
+    from custlens.plans.aggregates import by_customer
+
+    by_customer(customer_features(clean)).write.mode("overwrite").parquet(features_path)
     features = spark.read.parquet(features_path)
     feature_store_meta(clean, features).write.mode("overwrite").parquet(meta_path)
     return features
