@@ -27,12 +27,24 @@ DECISION_RULES = [
 DEFAULT_RULE = ("default", "Low", "Normal Engagement")
 
 
-def normalised_scores(df: DataFrame, clv: str = "PredictedCLV", churn: str = "ChurnProbability", label: str = "ClusterLabel") -> tuple[Column, Column, Column]:
-    """Scores with the documented defaults: CLV 0.0, churn 0.0, label 'Unknown'."""
-    v = F.coalesce(F.col(clv).cast("double"), F.lit(0.0))
-    p = F.coalesce(F.col(churn).cast("double"), F.lit(0.0))
-    seg = F.coalesce(F.col(label), F.lit("Unknown"))
-    return v, p, seg
+# Accepted spellings of each input, in order of preference.
+CLV_NAMES = ["PredictedCLV", "clv_prediction", "predicted_clv"]
+CHURN_NAMES = ["ChurnProbability", "churn_probability"]
+LABEL_NAMES = ["ClusterLabel", "cluster_label"]
+
+
+def _first_present(df: DataFrame, names: list[str], default: Column) -> Column:
+    present = [F.col(n) for n in names if n in df.columns]
+    return F.coalesce(*present, default) if present else default
+
+
+def normalised_scores(df: DataFrame) -> tuple[Column, Column, Column]:
+    """Scores with the documented defaults: CLV 0.0, churn 0.0, label 'Unknown'.
+    Either spelling of each input is accepted (e.g. PredictedCLV or clv_prediction)."""
+    v = _first_present(df, CLV_NAMES, F.lit(0.0)).cast("double")
+    p = _first_present(df, CHURN_NAMES, F.lit(0.0)).cast("double")
+    seg = _first_present(df, LABEL_NAMES, F.lit("Unknown"))
+    return F.coalesce(v, F.lit(0.0)), F.coalesce(p, F.lit(0.0)), F.coalesce(seg, F.lit("Unknown"))
 
 
 def action_list(v: Column, p: Column, seg: Column, threshold: Column) -> Column:

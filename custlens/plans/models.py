@@ -85,6 +85,13 @@ class Design:
     def array(self) -> Column:
         return F.array(*self.columns())
 
+    def check(self, df: DataFrame) -> None:
+        """Fail naming every model input the frame lacks."""
+        needed = list(self.numeric) + ([self.categorical] if self.categorical else [])
+        missing = [c for c in needed if c not in df.columns]
+        if missing:
+            raise ValueError(f"Missing model input columns: {', '.join(missing)}")
+
     def vector(self) -> Column:
         return array_to_vector(self.array())
 
@@ -185,6 +192,7 @@ class ClvModel:
 
     def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
         """key, prediction (revenue, ≥ 0 only for two-stage), log_prediction (explained space)."""
+        self.design.check(df)
         x = df.select(key, self.design.vector().alias("features"))
         if self.kind == "linear_regression":
             out = self.models["reg"].transform(x)
@@ -239,6 +247,7 @@ class ChurnModel:
     model: object
 
     def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        self.design.check(df)
         x = df.select(key, self.design.vector().alias("features"))
         out = self.model.transform(x)
         return out.select(key, vector_to_array("probability")[1].alias("probability"))

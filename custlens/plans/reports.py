@@ -115,3 +115,8 @@ def report_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_fingerprint(spark, data_dir, "invoice_lines")
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """CSV export with a header row (profile, scored customers or audit rows)."""
+    df.write.mode("overwrite").option("header", True).csv(path)

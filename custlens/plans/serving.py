@@ -287,3 +287,17 @@ def customer_briefing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = materialize(customer_features(clean))
     scores = latest_scores(read_table(spark, data_dir, "scored_customers"))
     return customer_briefing(feats.select(KEY), feats, clean, scores, t)
+
+
+def scenario_comparison(rescored: DataFrame) -> DataFrame:
+    """Long comparison rows: Scenario ∈ {Current, Simulated} × (CLV, churn %) per scenario."""
+    return rescored.select(
+        "scenario_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("Current").alias("Scenario"), F.col("baseline_clv").alias("CLV"),
+                         F.round(F.col("baseline_churn") * 100, 1).alias("ChurnPct"), F.col("baseline_segment").alias("Segment")),
+                F.struct(F.lit("Simulated"), F.col("simulated_clv"), F.round(F.col("simulated_churn") * 100, 1), F.col("simulated_segment")),
+            )
+        ),
+    )

@@ -128,3 +128,23 @@ def test_empty_log_summary(spark):
     r = history_summary(spark.createDataFrame([], LOG), registry).first()
     assert r["total_predictions"] == 0 and r["avg_latency_ms"] is None and r["p95_latency_ms"] is None
     assert r["model_version"] == "unregistered"
+
+
+def test_read_invoice_csv_files(spark, scratch):
+    from custlens.sources.csv_files import read_invoice_csv
+    from custlens.sources.tables import MissingColumnsError
+
+    # Made-up export file with an over-long line, a short line and a quoted comma.
+    path = os.path.join(scratch, "drop.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n")
+        fh.write('1,A,"RED, LARGE",2,2021-01-04 09:36:00,1.5,12345.0,UK\n')
+        fh.write("2,B,TOO,MANY,2,2021-01-04 09:36:00,1.5,12345.0,UK\n")
+        fh.write("3,C,SHORT\n")
+    rows = {r["invoice"]: r for r in read_invoice_csv(spark, path).collect()}
+    assert set(rows) == {"1", "3"} and rows["1"]["description"] == "RED, LARGE" and rows["3"]["price"] is None
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write("Invoice,Quantity\n1,2\n")
+    with pytest.raises(MissingColumnsError, match="Missing expected columns"):
+        read_invoice_csv(spark, bad)

@@ -106,3 +106,9 @@ def test_classification(spark):
     assert (r["accuracy"], r["precision"], r["recall"], r["f1"]) == (0.5, 0.5, 0.5, 0.5)
     none = metrics.classification_metrics(spark.createDataFrame([(0, 0.1)], "y int, p double"), "y", "p").first()
     assert none["precision"] == 0.0 and none["f1"] == 0.0
+
+
+def test_both_key_spellings(spark):
+    df = spark.createDataFrame([(1, 20000.0, 0.95, "Champions")], "CustomerID bigint, clv_prediction double, churn_probability double, cluster_label string")
+    r = decisions.recommendation_decision(df).first()
+    assert r["PriorityLevel"] == "High" and r["CustomerSegment"] == "Champions"
