@@ -31,10 +31,10 @@ def strict_timestamp_ntz(col: Column) -> Column:
     def part(pos: int, n: int) -> Column:
         return F.substring(col, pos, n).cast("int")
 
+    # Whole seconds as an integer: parsing them as a decimal costs twice as much.
+    # Second 60 would roll into the next minute, but it is not a real time.
+    second = part(18, 2)
     return F.when(
-        col.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-            F.substring(col, 18, 2).cast("decimal(8,6)"),
-        ),
+        col.rlike(TIMESTAMP_PATTERN) & (second < 60),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second),
     )

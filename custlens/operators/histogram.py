@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from custlens.operators.scalars import attach_row
 
 
 def equal_width_histogram(
@@ -28,7 +29,7 @@ def equal_width_histogram(
         F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(bins - 1))
     )
     counts = (
-        data.crossJoin(F.broadcast(rng))
+        attach_row(data, rng)
         .select(idx.cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("customers"))
@@ -36,7 +37,7 @@ def equal_width_histogram(
     grid = (
         df.sparkSession.range(bins)
         .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(rng))
+        .transform(lambda g: attach_row(g, rng))
         .select(
             "bin",
             (F.col("_lo") + F.col("bin") * width).alias("lower"),

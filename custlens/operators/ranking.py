@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from custlens.operators.scalars import attach_row
 
 DEFAULT_BUCKETS = 64
 _ACCURACY = 10_000
@@ -49,7 +50,7 @@ def prefix_sums(
         bounds_agg = F.percentile_approx(kd, probs, _ACCURACY).alias("_bounds")
         bounds = df.groupBy(*group).agg(bounds_agg) if group else df.agg(bounds_agg)
         bucket = F.size(F.filter(F.col("_bounds"), lambda x: x <= kd))
-        joined = df.join(F.broadcast(bounds), group) if group else df.crossJoin(F.broadcast(bounds))
+        joined = df.join(F.broadcast(bounds), group) if group else attach_row(df, bounds)
         tagged = joined.withColumn("_bucket", bucket).drop("_bounds")
     else:
         tagged = df.withColumn("_bucket", F.lit(0))
@@ -92,7 +93,7 @@ def exact_quantiles_by(
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = prefix_sums(counts, value, ["_c"], buckets, group=group)
     sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
-    j = ranked.join(sizes, group) if group else ranked.crossJoin(sizes)
+    j = ranked.join(sizes, group) if group else attach_row(ranked, sizes)
     start, stop, n = F.col("_c_before"), F.col("_c_before") + F.col("_c"), F.col("_n")
     aggs = []
     for i, q in enumerate(qs):

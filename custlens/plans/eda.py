@@ -10,6 +10,7 @@ from custlens.operators.ranking import exact_quantiles_by
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.plans.features import clv_dataset
 from custlens.sources.tables import RAW_COLUMNS, invoice_lines
+from custlens.operators.scalars import attach_row
 
 DESCRIBE_COLUMNS = ["Quantity", "Price", "TotalAmount"]
 
@@ -79,7 +80,7 @@ def clv_target_profile(dataset: DataFrame, target: str = "FutureRevenue") -> Dat
         F.max(F.col("y") * F.col("y")).alias("max_sq"),
         F.sum(F.col("y") * F.col("y")).alias("sum_sq"),
     )
-    centred = base.crossJoin(F.broadcast(m)).agg(
+    centred = attach_row(base, m).agg(
         F.first("n").alias("n"),
         F.first("zero_share").alias("zero_share"),
         F.avg(F.pow(F.col("y") - F.col("my"), 2)).alias("m2"),

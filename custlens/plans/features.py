@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import plus_days, whole_days
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.sources.tables import invoice_lines
+from custlens.operators.scalars import attach_row
 
 FEATURE_COLUMNS = [
     "CustomerID",
@@ -222,7 +223,7 @@ def feature_store_meta(clean: DataFrame, features: DataFrame) -> DataFrame:
     """Metadata row written beside the feature table."""
     rows = clean.agg(F.count(F.lit(1)).alias("source_rows"))
     customers = features.agg(F.count(F.lit(1)).alias("customer_count"))
-    return rows.crossJoin(customers).select(
+    return attach_row(rows, customers).select(
         "source_rows", "customer_count", F.current_timestamp().alias("built_at")
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from custlens.operators.ranking import exact_quantiles
 from custlens.plans.registry import production_version
 from custlens.sources.tables import read_table
+from custlens.operators.scalars import attach_row
 
 LOG_COLUMNS = [
     "timestamp",
@@ -158,7 +159,7 @@ def history_summary(log_df: DataFrame, registry: DataFrame) -> DataFrame:
     p95 = exact_quantiles(log_df.select("latency_ms"), "latency_ms", [0.95]).select(
         F.round(F.col("q_0"), 2).alias("p95_latency_ms")
     )
-    return base.crossJoin(p95).select(
+    return attach_row(base, p95).select(
         "total_predictions",
         "avg_latency_ms",
         "p95_latency_ms",

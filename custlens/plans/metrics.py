@@ -7,11 +7,12 @@ the ranking operator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.operators.ranking import average_ranks, prefix_sums
 from custlens.session import materialize
+from custlens.operators.scalars import attach_row
 
 
 def regression_metrics(df: DataFrame, y: str, s: str) -> DataFrame:
@@ -133,7 +134,7 @@ def top_decile_lift(df: DataFrame, y: str, s: str, key: str, fraction: float = 0
     tie_rows = rows.where(F.col("_s") == cut_score).select("_k", "_y", F.lit(1).alias("_one"))
     tie_ranked = prefix_sums(tie_rows, "_k", ["_one"], buckets)
     part = tie_ranked.where(F.col("_one_before") < taken).agg(F.coalesce(F.sum("_y"), F.lit(0.0)).alias("part_y"))
-    out = totals.crossJoin(full).crossJoin(part)
+    out = attach_row(attach_row(totals, full), part)
     top_mean = (F.col("full_y") + F.col("part_y")) / m
     return out.select(
         F.col("n").cast("bigint"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.sources.tables import read_table
+from custlens.operators.scalars import attach_row
 
 TASKS = ["segmentation", "clv", "churn"]
 UNREGISTERED = "unregistered"
@@ -55,7 +56,7 @@ def model_info(registry: DataFrame, meta: DataFrame | None) -> DataFrame:
     if meta is None:
         return counts.select("*", F.lit(None).cast("bigint").alias("feature_rows"), F.lit(None).cast("bigint").alias("feature_customers"))
     m = meta.select(F.col("source_rows").alias("feature_rows"), F.col("customer_count").alias("feature_customers"))
-    return counts.crossJoin(F.broadcast(m.limit(1)))
+    return attach_row(counts, m)
 
 
 def pretty_name(col: Column) -> Column:

@@ -14,6 +14,7 @@ from custlens.plans import decisions
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.plans.features import CHURN_LABELS_SQL, CUSTOMER_FEATURES_CTE, churn_labels, customer_features
 from custlens.sources.tables import invoice_lines, read_table
+from custlens.operators.scalars import attach_row
 
 SCORE_COLUMNS = ["CustomerID", "PredictedCLV", "ChurnProbability", "ClusterLabel", "model_version", "scored_at"]
 DEFAULT_SEGMENT = "Regular Customers"
@@ -46,7 +47,7 @@ def high_clv_threshold(scores: DataFrame, q: float = 0.75) -> DataFrame:
     """n non-null PredictedCLV values and their exact q-quantile (linear interpolation)."""
     n = scores.agg(F.count("PredictedCLV").alias("n"))
     t = exact_quantiles(scores.select("PredictedCLV"), "PredictedCLV", [q]).select(F.col("q_0").alias("threshold"))
-    return n.crossJoin(t)
+    return attach_row(n, t)
 
 
 def threshold_value(scores: DataFrame, q: float = 0.75) -> Column:

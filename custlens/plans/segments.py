@@ -16,9 +16,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
+from custlens.plans.cleaning import clean_transactions
 from custlens.plans.features import RFM_AT_SNAPSHOT_SQL, rfm_at_snapshot
 from custlens.sources.tables import invoice_lines
+from custlens.operators.scalars import attach_row
 
 RFM = ["Recency", "Frequency", "Monetary"]
 # Segment names, best to worst, for four or more clusters.
@@ -75,7 +76,7 @@ def rfm_scaled(rfm: DataFrame) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in RFM],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in RFM],
     )
-    j = rfm.crossJoin(F.broadcast(stats))
+    j = attach_row(rfm, stats)
 
     def z(c: str) -> Column:
         sd = F.col(f"_s_{c}")
@@ -146,7 +147,7 @@ def choose_k(inertia: DataFrame) -> Column:
     )
     best = d2.where(F.col("d2").isNotNull()).agg(F.min_by("k", F.struct(-F.abs(F.col("d2")), F.col("k"))).alias("k"))
     smallest = inertia.agg(F.min("k").alias("k"))
-    return smallest.crossJoin(best.withColumnRenamed("k", "b")).select(F.coalesce("b", "k")).scalar()
+    return attach_row(smallest, best.withColumnRenamed("k", "b")).select(F.coalesce("b", "k")).scalar()
 
 
 def choose_k_local(inertia: dict[int, float]) -> int:

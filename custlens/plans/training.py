@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from custlens.plans import decisions, models, segments
 from custlens.plans.cleaning import clean_transactions
-from custlens.plans.features import FEATURE_COLUMNS, churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
+from custlens.plans.features import churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
 from custlens.plans.registry import production_version
 from custlens.plans.scores import DEFAULT_SEGMENT
 from custlens.session import materialize, work_path

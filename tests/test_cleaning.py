@@ -53,3 +53,9 @@ def test_clean_matches_oracle(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert assert_matches(clean_transactions_job(spark, d), CLEAN_TRANSACTIONS_SQL, d) > 0
         assert_matches(preprocessing_summary_job(spark, d), PREPROCESSING_SUMMARY_SQL, d)
+
+
+def test_second_sixty_is_not_a_time(spark):
+    rows = [("B1", "1", "x", "1", "2021-01-04 09:36:60", "1.0", "1.0", "UK"), ("B2", "1", "x", "1", "2021-01-04 23:59:59", "1.0", "1.0", "UK")]
+    out = [r["Invoice"] for r in clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA)).collect()]
+    assert out == ["B2"]

@@ -75,3 +75,16 @@ def test_out_of_fold_scores(spark):
     signal = _dataset(spark, 300, "linear", seed=2).cache()
     good = models.out_of_fold_clv(signal, "linear_regression", FAST).join(signal.select("CustomerID", "FutureRevenue"), "CustomerID").toPandas()
     assert np.corrcoef(good.PredictedCLV, good.FutureRevenue)[0, 1] > 0.8
+
+
+def test_overrides_replace_only_named_features(spark):
+    from custlens.plans.serving import apply_overrides
+
+    feats = spark.createDataFrame([(1, "UK", 10.0, 3, 100.0)], "CustomerID bigint, Country string, Recency double, Frequency bigint, Monetary double")
+    scen = spark.createDataFrame(
+        [(1, 1, []), (2, 1, [("Frequency", 239.5), ("Monetary", 250000.0)])],
+        "scenario_id bigint, customer_id bigint, overrides array<struct<feature:string,value:double>>",
+    )
+    out = {r["scenario_id"]: r for r in apply_overrides(feats, scen, ["Recency", "Frequency", "Monetary"]).collect()}
+    assert (out[1]["Recency"], out[1]["Frequency"], out[1]["Monetary"]) == (10.0, 3.0, 100.0)
+    assert (out[2]["Recency"], out[2]["Frequency"], out[2]["Monetary"]) == (10.0, 239.5, 250000.0)
