@@ -3,9 +3,10 @@
 `prefix_sums` gives every row the total weight of the rows that sort strictly
 before it (within its group, when groups are given). Rows are spread over B
 buckets per group whose bounds are approximate quantiles of the key (one small
-aggregate, broadcast: at most groups × B values); each (group, bucket) is
-ranked by its own window task and shifted by the total of the buckets before
-it. The offsets table has at most groups × B rows. The result is exact: the
+aggregate); each (group, bucket) is ranked by its own window task and shifted
+by the total of the buckets before it. The bounds and offsets tables have
+groups × B rows: broadcast when ungrouped (at most B rows), otherwise joined as
+adaptive execution decides after measuring them. The result is exact: the
 approximation only balances the buckets.
 
 Callers aggregate ties first (one row per distinct key) wherever a value can be
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from custlens.operators.scalars import attach_row
 
 DEFAULT_BUCKETS = 64
@@ -50,7 +52,10 @@ def prefix_sums(
         bounds_agg = F.percentile_approx(kd, probs, _ACCURACY).alias("_bounds")
         bounds = df.groupBy(*group).agg(bounds_agg) if group else df.agg(bounds_agg)
         bucket = F.size(F.filter(F.col("_bounds"), lambda x: x <= kd))
-        joined = df.join(F.broadcast(bounds), group) if group else attach_row(df, bounds)
+        # Ungrouped, the bounds are one row; grouped, their size grows with the number of
+        # groups, so the join strategy is left to adaptive execution (it broadcasts only
+        # after measuring the table).
+        joined = df.join(bounds, group) if group else attach_row(df, bounds)
         tagged = joined.withColumn("_bucket", bucket).drop("_bounds")
     else:
         tagged = df.withColumn("_bucket", F.lit(0))
@@ -65,7 +70,7 @@ def prefix_sums(
     local = tagged.select(
         "*", *[F.coalesce(F.sum(w).over(preceding_rows), F.lit(0)).alias(f"_l_{w}") for w in weights]
     )
-    out = local.join(F.broadcast(offsets), keys)
+    out = local.join(offsets if group else F.broadcast(offsets), keys)
     return out.select(
         *df.columns, *[(F.col(f"_l_{w}") + F.col(f"_o_{w}")).alias(f"{w}_before") for w in weights]
     )
