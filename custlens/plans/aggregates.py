@@ -281,7 +281,9 @@ def kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_customers(customer_features(_clean(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    return top_customers(customer_features(staged_clean(spark, data_dir)))
 
 
 def top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +291,9 @@ def top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_ids(customer_features(_clean(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    return customer_ids(customer_features(staged_clean(spark, data_dir)))
 
 
 def analytics_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

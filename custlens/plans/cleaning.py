@@ -188,3 +188,15 @@ def preprocess_invoice_feed_job(spark: SparkSession, data_dir: str) -> DataFrame
     from custlens.session import work_path
 
     return preprocess_invoice_feed(read_table(spark, data_dir, "invoice_csv"), work_path(spark, "invoice_feed", uuid.uuid4().hex))
+
+
+def staged_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table parsed once and staged as Parquet in the shared folder.
+
+    For jobs that scan the clean lines several times (feature branches, the
+    snapshot and cutoff subqueries): the raw text is parsed once, and every
+    later scan reads typed, column-pruned Parquet.
+    """
+    from custlens.session import stage_table
+
+    return stage_table(clean_transactions(invoice_lines(spark, data_dir)), "clean")

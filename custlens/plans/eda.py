@@ -176,4 +176,6 @@ def eda_spend_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_target_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_target_profile(clv_dataset(_clean(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    return clv_target_profile(clv_dataset(staged_clean(spark, data_dir)))

@@ -342,7 +342,9 @@ SELECT count(*) AS source_rows, count(DISTINCT CustomerID) AS customer_count FRO
 # ---------------------------------------------------------------- jobs
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(invoice_lines(spark, data_dir))
+    from custlens.plans.cleaning import staged_clean
+
+    return staged_clean(spark, data_dir)
 
 
 def customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

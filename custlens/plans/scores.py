@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from custlens.operators.ranking import exact_quantiles
 from custlens.plans import decisions
-from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
+from custlens.plans.cleaning import CLEAN_CTE
 from custlens.plans.features import CHURN_LABELS_SQL, CUSTOMER_FEATURES_CTE, churn_labels, customer_features
-from custlens.sources.tables import invoice_lines, read_table
+from custlens.sources.tables import read_table
 from custlens.operators.scalars import attach_row
 
 SCORE_COLUMNS = ["CustomerID", "PredictedCLV", "ChurnProbability", "ClusterLabel", "model_version", "scored_at"]
@@ -223,7 +223,9 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_features(clean_transactions(invoice_lines(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    return customer_features(staged_clean(spark, data_dir))
 
 
 def recommendation_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,5 +274,7 @@ def high_clv_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = churn_labels(clean_transactions(invoice_lines(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    labels = churn_labels(staged_clean(spark, data_dir))
     return churn_dataset(labels, _latest(spark, data_dir))

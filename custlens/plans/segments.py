@@ -16,9 +16,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.plans.cleaning import clean_transactions
+
 from custlens.plans.features import RFM_AT_SNAPSHOT_SQL, rfm_at_snapshot
-from custlens.sources.tables import invoice_lines
+
 from custlens.operators.scalars import attach_row
 
 RFM = ["Recency", "Frequency", "Monetary"]
@@ -310,7 +310,9 @@ FROM r, s"""
 # ---------------------------------------------------------------- jobs
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_at_snapshot(clean_transactions(invoice_lines(spark, data_dir)))
+    from custlens.plans.cleaning import staged_clean
+
+    return rfm_at_snapshot(staged_clean(spark, data_dir))
 
 
 def rfm_scaled_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from custlens.operators.shapley import shapley_values
 from custlens.plans import decisions, explain, models, segments
 from custlens.plans.aggregates import customer_products
-from custlens.plans.cleaning import clean_transactions
+
 from custlens.plans.features import NUMERIC_FEATURES, customer_features
 from custlens.plans.history import AuditLog
 from custlens.plans.registry import pretty_name, production_version
@@ -26,7 +26,7 @@ from custlens.plans.requests import request_triage, scenario_validation, write_r
 from custlens.plans.scores import DEFAULT_SEGMENT
 from custlens.plans.training import Trained, score_features, trained_for
 from custlens.session import materialize, work_path
-from custlens.sources.tables import invoice_lines, read_table
+from custlens.sources.tables import read_table
 
 KEY = models.KEY
 BACKGROUND_ROWS = 200
@@ -253,7 +253,9 @@ def customer_briefing(
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(invoice_lines(spark, data_dir))
+    from custlens.plans.cleaning import staged_clean
+
+    return staged_clean(spark, data_dir)
 
 
 def explain_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

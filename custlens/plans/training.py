@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.plans import decisions, models, segments
-from custlens.plans.cleaning import clean_transactions
+
 from custlens.plans.features import churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
 from custlens.plans.registry import production_version
 from custlens.plans.scores import DEFAULT_SEGMENT
 from custlens.session import materialize, work_path
-from custlens.sources.tables import invoice_lines, read_table
+from custlens.sources.tables import read_table
 
 _LOADERS = {
     "LinearRegressionModel": LinearRegressionModel,
@@ -231,7 +231,9 @@ _MEMO: dict = {}
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(invoice_lines(spark, data_dir))
+    from custlens.plans.cleaning import staged_clean
+
+    return staged_clean(spark, data_dir)
 
 
 def trained_for(spark: SparkSession, data_dir: str, p: models.ModelParams = models.ModelParams()) -> Trained:
