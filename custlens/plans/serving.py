@@ -75,17 +75,36 @@ def explain_rows(
     return phi.join(F.broadcast(names), "j").select(KEY, "Feature", F.col("phi").alias("Contribution"))
 
 
+def explain_task(
+    t: Trained, task: str, explained_rows: int = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42
+) -> DataFrame:
+    """Shapley attributions of one model's score ("clv" or "churn") for a fixed-seed
+    sample of its training customers against a fixed-seed background sample."""
+    data = t.clv_data if task == "clv" else t.churn_data
+    explained = models.background_sample(data, explained_rows, seed)
+    background = models.background_sample(data, background_rows, seed)
+    return explain_rows(t, task, explained, background, seed=seed)
+
+
 def explain_scores(t: Trained, explained_rows: int = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42) -> DataFrame:
-    """Shapley attributions of the CLV and churn scores for a fixed-seed sample of
-    training customers against a fixed-seed background sample."""
-    parts = []
-    for task, data in (("clv", t.clv_data), ("churn", t.churn_data)):
-        explained = models.background_sample(data, explained_rows, seed)
-        background = models.background_sample(data, background_rows, seed)
-        parts.append(explain_rows(t, task, explained, background, seed=seed).select(F.lit(task).alias("task"), KEY, "Feature", "Contribution"))
+    """Shapley attributions of the CLV and churn scores, tagged by task."""
+    parts = [
+        explain_task(t, task, explained_rows, background_rows, seed).select(
+            F.lit(task).alias("task"), KEY, "Feature", "Contribution"
+        )
+        for task in ("clv", "churn")
+    ]
     return parts[0].unionByName(parts[1])
 
 
+def model_importance(
+    t: Trained, task: str, explained_rows: int = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42
+) -> DataFrame:
+    """Global importance of one model as training records it: mean |Shapley value| per
+    transformed feature over the explained sample, ranked largest first."""
+    return explain.ranked_importance(explain_task(t, task, explained_rows, background_rows, seed))
+
+
 # ---------------------------------------------------------------- request scoring
 
 
@@ -262,6 +281,14 @@ def explain_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_scores(trained_for(spark, data_dir))
 
 
+def clv_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_importance(trained_for(spark, data_dir), "clv")
+
+
+def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_importance(trained_for(spark, data_dir), "churn")
+
+
 def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_for(spark, data_dir)
     feats = materialize(customer_features(_clean(spark, data_dir)))

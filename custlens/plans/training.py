@@ -271,6 +271,13 @@ def score_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(score_features(feats, t, version), "scored_customers")
 
 
+def segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer of the full history placed on the saved k-means centres and named
+    by the saved label map; clusters without a name are Regular Customers."""
+    t = trained_for(spark, data_dir)
+    return segments.segment_customers(rfm_at_snapshot(_clean(spark, data_dir)), t.segmenter)
+
+
 def clv_design_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = materialize(clv_dataset(_clean(spark, data_dir)))
     design = models.fit_design(data, models.NUMERIC_FEATURES, "Country")

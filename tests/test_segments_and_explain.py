@@ -113,3 +113,41 @@ def test_shapley_linear_exact(spark):
     for r in df.limit(5).collect():
         for j in range(4):
             assert phi[(r["CustomerID"], j)] == pytest.approx(coef[j] * (r["x"][j] - zbar[j]), abs=1e-9)
+
+
+def test_ranked_importance_matches_brute_force(spark):
+    # Ties in importance, negative and null contributions, and one customer explained twice.
+    rows = [
+        (1, "Recency", -2.0), (1, "Tenure", 0.5), (1, "Monetary", 0.5),
+        (2, "Recency", 1.0), (2, "Tenure", -0.5), (2, "Monetary", None),
+        (2, "Recency", 3.0), (3, "Tenure", 0.0), (3, "Monetary", -0.5),
+    ]
+    contrib = spark.createDataFrame(rows, "CustomerID bigint, Feature string, Contribution double")
+    got = [(r["rank"], r["Feature"], r["Importance"]) for r in explain.ranked_importance(contrib).collect()]
+    by_feature = {}
+    for _, f, c in rows:
+        if c is not None:
+            by_feature.setdefault(f, []).append(abs(c))
+    expected = sorted(((f, sum(v) / len(v)) for f, v in by_feature.items()), key=lambda fv: (-fv[1], fv[0]))
+    assert [(f, pytest.approx(v)) for f, v in expected] == [(f, v) for _, f, v in got]
+    assert [r for r, _, _ in got] == [1, 2, 3]
+
+
+def test_segment_customers_nearest_saved_centre(spark):
+    scaler = segments.Scaler({"Recency": 100.0, "Frequency": 5.0, "Monetary": 1000.0},
+                             {"Recency": 50.0, "Frequency": 0.0, "Monetary": 500.0})
+    centers = [[-1.0, 0.0, 1.0], [1.0, 0.0, -1.0], [0.0, 3.0, 0.0]]
+    # Cluster 2 has no saved name, so its customers fall back to the default segment.
+    seg = segments.Segmenter(scaler, centers, {0: "Champions", 1: "At Risk"}, 3)
+    rng = np.random.default_rng(3)
+    pts = [(i, float(r), int(f), float(m)) for i, (r, f, m) in
+           enumerate(zip(rng.uniform(0, 300, 60), rng.integers(1, 12, 60), rng.uniform(0, 3000, 60)))]
+    pts.append((99, 100.0, 5, 1000.0))  # exactly the population mean
+    rfm = spark.createDataFrame(pts, "CustomerID bigint, Recency double, Frequency int, Monetary double")
+    got = {r["CustomerID"]: (r["Cluster"], r["ClusterLabel"]) for r in segments.segment_customers(rfm, seg).collect()}
+    names = {0: "Champions", 1: "At Risk", 2: segments.REGULAR}
+    for cid, r, f, m in pts:
+        z = np.array([(r - 100.0) / 50.0, (f - 5.0) / 1.0, (m - 1000.0) / 500.0])
+        d = [float(((z - np.array(c)) ** 2).sum()) for c in centers]
+        best = int(np.argmin(d))
+        assert got[cid] == (best, names[best])
