@@ -10,6 +10,7 @@ products sends at most k rows per mapper.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -161,10 +162,17 @@ def build_analytics_store(clean: DataFrame, out_dir: str) -> DataFrame:
         "customer_products": customer_products(clean),
         "kpis": kpis(clean),
     }
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         if name in ("customer_monthly", "customer_products"):
             df = by_customer(df)
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+    # The six writes are independent jobs over the same staged table; submitting them
+    # together lets the scheduler fill idle executors while small jobs finish.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables.items()))
     return read_aggregate(clean.sparkSession, out_dir, "kpis")
 
 
