@@ -19,6 +19,7 @@ from custlens.functions.dates import format_ts, month_start
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.plans.features import customer_features
 from custlens.sources.tables import invoice_lines
+from custlens.session import path_exists
 
 TOP_PRODUCTS = 200
 TOP_PRODUCTS_PER_CUSTOMER = 15
@@ -189,7 +190,7 @@ def read_aggregate(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
     if name not in AGGREGATE_TABLES:
         raise MissingAggregateError(f"Unknown aggregate table '{name}'")
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise MissingAggregateError(f"Aggregate table '{name}' is missing under {out_dir}; build the analytics store first")
     return spark.read.parquet(path)
 

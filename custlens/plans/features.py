@@ -26,6 +26,7 @@ from custlens.functions.dates import plus_days, whole_days
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.sources.tables import invoice_lines
 from custlens.operators.scalars import attach_row
+from custlens.session import path_exists
 
 FEATURE_COLUMNS = [
     "CustomerID",
@@ -251,10 +252,8 @@ def build_feature_store(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def read_feature_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    import os
-
     path = f"{out_dir}/features"
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"Feature table not found at {path}; build it with build_feature_store first")
     return spark.read.parquet(path)
 

@@ -26,6 +26,7 @@ from custlens.operators.ranking import exact_quantiles
 from custlens.plans.registry import production_version
 from custlens.sources.tables import read_table
 from custlens.operators.scalars import attach_row
+from custlens.session import path_exists
 
 LOG_COLUMNS = [
     "timestamp",
@@ -50,7 +51,7 @@ class AuditLog:
         self.commits_path = os.path.join(root, "commits")
 
     def _exists(self, path: str) -> bool:
-        return "://" in path or os.path.exists(path)
+        return path_exists(self.spark, path)
 
     def commits(self) -> DataFrame:
         if not self._exists(self.commits_path):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from custlens.sources.tables import read_table
 from custlens.operators.scalars import attach_row
+from custlens.session import path_exists
 
 TASKS = ["segmentation", "clv", "churn"]
 UNREGISTERED = "unregistered"
@@ -119,7 +120,7 @@ def model_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from custlens.sources.tables import invoice_lines
 
     registry = read_table(spark, data_dir, "model_registry")
-    if not os.path.exists(os.path.join(data_dir, "invoice_lines.parquet")):
+    if not path_exists(spark, os.path.join(data_dir, "invoice_lines.parquet")):
         return model_info(registry, None)
     clean = clean_transactions(invoice_lines(spark, data_dir))
     return model_info(registry, feature_store_meta(clean, customer_features(clean)))

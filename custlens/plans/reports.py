@@ -11,6 +11,7 @@ from custlens.plans import aggregates
 from custlens.plans.cleaning import clean_transactions
 from custlens.plans.features import customer_features
 from custlens.sources.tables import invoice_lines, table_path
+from custlens.session import path_exists
 
 KPI_ORDER = [
     "total_revenue",
@@ -96,7 +97,7 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str = "invoice_lines") -> DataFrame:
     """Fingerprint of a named table; 'unknown' with 0 rows when it does not exist."""
     path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([(0, "unknown")], "row_count bigint, fingerprint string")
     return dataset_fingerprint(spark.read.parquet(path))
 

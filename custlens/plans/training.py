@@ -29,7 +29,7 @@ from custlens.plans import decisions, models, segments
 from custlens.plans.features import churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
 from custlens.plans.registry import production_version
 from custlens.plans.scores import DEFAULT_SEGMENT
-from custlens.session import materialize, work_path
+from custlens.session import materialize, path_exists, work_path
 from custlens.sources.tables import read_table
 
 _LOADERS = {
@@ -170,7 +170,7 @@ def load_trained(spark: SparkSession, out_dir: str) -> Trained:
     churn = models.ChurnModel(m["churn"]["kind"], models.Design.from_json(m["churn"]["design"]), _load_ml(m["churn"]["model"]))
     def table(name):
         path = os.path.join(out_dir, name)
-        return spark.read.parquet(path) if os.path.exists(path) else None
+        return spark.read.parquet(path) if path_exists(spark, path) else None
 
     return Trained(seg, clv, churn, m["threshold"], table("clv_report"), table("churn_report"), table("scored_customers"),
                    m["report"], table("clv_training_set"), table("churn_training_set"), out_dir)

@@ -51,6 +51,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whichever file system holds it (local disk,
+    HDFS, object stores), asked through the session's Hadoop configuration."""
+    try:
+        sc = spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        if "://" in path and not path.startswith("file:"):
+            raise
+        return os.path.exists(path.removeprefix("file:"))
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for outputs a job owns."""
     root = ensure_checkpoint_dir(spark)

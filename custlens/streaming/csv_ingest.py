@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from custlens.sources.csv_drops import parse_csv_drops, rejected_files
 from custlens.streaming.sources import read_batches, table_stream, write_batch
+from custlens.session import path_exists
 
 RAW_SCHEMA = (
     "file_name string, line_no bigint, invoice string, stock_code string, description string, quantity string, "
@@ -42,7 +43,7 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoin
 
 def _earlier_files(spark: SparkSession, raw_dir: str, batch_id: int):
     """File names ingested by batches before this one (a replay of this batch is not 'earlier')."""
-    if not os.path.exists(raw_dir):
+    if not path_exists(spark, raw_dir):
         return None
     prior = spark.read.parquet(raw_dir).where(F.col("batch_id") < batch_id)
     return prior.select("file_name").distinct()

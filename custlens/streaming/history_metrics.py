@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from custlens.sources.tables import table_path
 from custlens.streaming.sources import table_stream
+from custlens.session import path_exists
 
 WINDOW = "1 hour"
 LATENESS = "1 hour"
@@ -48,7 +49,7 @@ def run_history_stream_metrics(spark: SparkSession, data_dir: str, out_dir: str)
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    closed = spark.read.schema(RESULT_SCHEMA).parquet(sink) if os.path.exists(sink) else spark.createDataFrame([], RESULT_SCHEMA)
+    closed = spark.read.schema(RESULT_SCHEMA).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], RESULT_SCHEMA)
     watermark = None
     for progress in q.recentProgress:
         wm = (progress.get("eventTime") or {}).get("watermark")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.sources.tables import table_path
+from custlens.session import path_exists
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -29,6 +30,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if "://" not in root and not os.path.exists(root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(root).drop("batch_id")
