@@ -25,7 +25,7 @@ from custlens.plans.registry import pretty_name, production_version
 from custlens.plans.requests import request_triage, scenario_validation, write_rejected
 from custlens.plans.scores import DEFAULT_SEGMENT
 from custlens.plans.training import Trained, score_features, trained_for
-from custlens.session import materialize, work_path
+from custlens.session import materialize, work_path, write_and_read
 from custlens.sources.tables import read_table
 
 KEY = models.KEY
@@ -118,6 +118,30 @@ def _churn_inputs(features: DataFrame, t: Trained) -> DataFrame:
     return features.join(clv, KEY).join(seg, KEY)
 
 
+def churn_drivers(features: DataFrame, t: Trained, background_rows: int = BACKGROUND_ROWS) -> DataFrame:
+    """(CustomerID, drivers): each customer's top churn drivers as formatted lines, strongest first.
+
+    Work per customer is fixed by the background size and the orderings, so the
+    job grows linearly with the customers explained and spreads over the cluster.
+    """
+    to_explain = _churn_inputs(features, t)
+    background = models.background_sample(t.churn_data, background_rows)
+    contrib = explain_rows(t, "churn", to_explain, background)
+    lines = explain.explanation_lines(explain.top_features(contrib, TOP_DRIVERS))
+    # At most TOP_DRIVERS lines per customer are gathered.
+    return lines.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_l")).select(
+        KEY, F.transform("_l", lambda x: x["line"]).alias("drivers")
+    )
+
+
+def score_customers_explained(features: DataFrame, t: Trained, model_version: Column) -> DataFrame:
+    """Batch scores of every feature row with its top churn drivers."""
+    scored = score_features(features, t, model_version)
+    return scored.join(churn_drivers(features, t), KEY, "left").select(
+        *scored.columns, F.coalesce(F.col("drivers"), F.array().cast("array<string>")).alias("top_drivers")
+    )
+
+
 def score_requests(
     requests: DataFrame, features: DataFrame, t: Trained, model_version: Column, errors_path: str | None = None,
     explanations: bool = True,
@@ -136,13 +160,7 @@ def score_requests(
     # Explanations: only customers with at least one request asking for them.
     if explanations:
         explain_ids = ok.where(F.col("include_explanations")).select(F.col("customer_id").alias(KEY)).distinct()
-        to_explain = _churn_inputs(features.join(explain_ids, KEY, "left_semi"), t)
-        background = models.background_sample(t.churn_data, BACKGROUND_ROWS)
-        contrib = explain_rows(t, "churn", to_explain, background)
-        lines = explain.explanation_lines(explain.top_features(contrib, TOP_DRIVERS))
-        drivers = lines.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_l")).select(
-            KEY, F.transform("_l", lambda x: x["line"]).alias("drivers")
-        )
+        drivers = churn_drivers(features.join(explain_ids, KEY, "left_semi"), t)
     else:
         drivers = scored.select(KEY, F.array().cast("array<string>").alias("drivers")).limit(0)
     v, p, s = decisions.normalised_scores(scored)
@@ -289,6 +307,14 @@ def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFram
     return model_importance(trained_for(spark, data_dir), "churn")
 
 
+def score_customers_explained_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every full-history customer scored with saved models, with top churn drivers; written."""
+    t = trained_for(spark, data_dir)
+    feats = materialize(customer_features(_clean(spark, data_dir)))
+    version = production_version(read_table(spark, data_dir, "model_registry"))
+    return write_and_read(score_customers_explained(feats, t, version), "scored_customers_explained")
+
+
 def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_for(spark, data_dir)
     feats = materialize(customer_features(_clean(spark, data_dir)))
