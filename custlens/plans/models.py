@@ -9,8 +9,9 @@
 * Many fits (candidates × folds) are independent; they are submitted from a
   driver thread pool so Spark runs their jobs side by side, over inputs that
   were checkpointed once.
-* Model sizes default small for laptop runs; `ModelParams` takes the larger,
-  reference-sized settings.
+* Model sizes default small for laptop runs; `ModelParams` takes production
+  sizes (hundreds of trees and boosting rounds), and the segmenter's `starts`
+  its restart count.
 """
 
 from __future__ import annotations

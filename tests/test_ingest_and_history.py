@@ -16,7 +16,7 @@ LINES = "file_name string, line_no bigint, line string"
 
 
 def brute_force(rows):
-    """Reference parse with Python's csv module."""
+    """Brute-force parse with Python's csv module."""
     files = defaultdict(list)
     for f, n, line in rows:
         files[f].append((n, line))
