@@ -8,24 +8,15 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = [
-    "invoice_lines",
-    "invoice_csv",
-    "scored_customers",
-    "prediction_log",
-    "score_requests",
-    "scenario_requests",
-    "model_registry",
-]
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        path = os.path.join(data_dir, file)
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
