@@ -108,11 +108,14 @@ def _open_pairs(shared: DataFrame, links: DataFrame, rows: DataFrame, text: str,
     common = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n"))
     rarest = elements.join(common, "element").groupBy("node", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("all"))
     reach = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-6).cast("int") + 1
-    kept = rarest.select("node", "component", "size", F.explode(F.slice("all", F.lit(1), reach)).alias("e")).where("e.n > 1")
-    kept = materialize(kept.select("node", "component", "size", F.col("e.element").alias("element")))
-    other = kept.toDF("node2", "component2", "size2", "element")
-    near = (F.col("component") < F.col("component2")) & (F.least("size", "size2") >= F.lit(similarity) * F.greatest("size", "size2"))
-    return materialize(kept.join(other, "element").where(near).select(*_ordered("node", "node2")).distinct()), bags
+    early = rarest.select("node", "component", "size", F.posexplode(F.slice("all", F.lit(1), reach)).alias("at", "e")).where("e.n > 1")
+    early = materialize(early.select("node", "component", "size", "at", F.col("e.element").alias("element")))
+    other = early.toDF("node2", "component2", "size2", "at2", "element")
+    # Of two alike multisets, the first common element leaves enough elements after it in both.
+    shared_least = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("size") + F.col("size2")) - 1e-6)
+    room = (F.col("size") - F.col("at") >= shared_least) & (F.col("size2") - F.col("at2") >= shared_least)
+    pairs = early.join(other, (early["element"] == other["element"]) & (F.col("component") < F.col("component2")) & room)
+    return materialize(pairs.select(*_ordered("node", "node2")).distinct()), bags
 
 
 def near_classes(df: DataFrame, text: str = "text", id_col: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-SLICE_BYTES, SLICE_ROWS = 4 << 20, 1024
+SLICE_BYTES, SLICE_ROWS = 2 << 20, 1024
 _U = np.uint64
 
 
