@@ -221,16 +221,18 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     docs = docs.withColumns({"digest": F.sha2("text", 256), "order": -F.coalesce("id", F.lit(-(2**62)))})
     # A text that equals an earlier one goes as a whole, so it needn't be searched.
     docs = mark_copies(docs, "digest", "order").withColumn("row", F.xxhash64("id", "digest"))
-    texts = docs.where("kept").select("id", "row", "text")
-    again = texts.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = texts.select("row", "text").mapInArrow(_places, "anchor bigint, row bigint, start int").join(again.select("anchor"), "anchor")
+    texts = docs.where("kept").select("id", "row", "text").repartition("row")  # shuffled once, read twice
+    unmoved = docs.where("kept").select("row", "text")
+    again = unmoved.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = unmoved.mapInArrow(_places, "anchor bigint, row bigint, start int").join(again.select("anchor"), "anchor")
     places = places.groupBy("row").agg(F.collect_list("start").alias("starts"))
     contexts = texts.join(places, "row").mapInArrow(_contexts, "anchor bigint, digest bigint, id bigint, row bigint, start int, bytes binary")
     cells = contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start")
     marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint")
     spans = marks.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    marked = docs.select("id", "row", "text", (~F.col("kept")).alias("whole")).join(spans, "row", "left")
-    return marked.mapInArrow(
+    marked = texts.join(spans, "row", "left").select("id", "text", F.lit(False).alias("whole"), "spans")
+    copies = docs.where(~F.col("kept")).select("id", "text", F.lit(True).alias("whole"), F.lit(None).cast(marked.schema["spans"].dataType).alias("spans"))
+    return marked.unionByName(copies).mapInArrow(
         _kept, "id bigint, n_bytes bigint, n_removed bigint, spans array<struct<first:bigint,last:bigint>>, kept_sha256 string, kept_bytes binary"
     )
 
