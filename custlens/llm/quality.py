@@ -71,11 +71,16 @@ class QualityModel:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    """The rows scaled to length 1, in place."""
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
+    return x
 
 
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    return _unit(np.log1p(counts) * rarity)
+    """The weights of the features, in the place of their counts."""
+    np.log1p(counts, out=counts)
+    counts *= rarity
+    return _unit(counts)
 
 
 def _latent(x: np.ndarray) -> np.ndarray:
@@ -88,7 +93,7 @@ def _latent(x: np.ndarray) -> np.ndarray:
 
 
 def fit_latent(counts: np.ndarray, labels: np.ndarray, rarity: np.ndarray) -> QualityModel:
-    """A model from the feature counts and 0/1 labels of the labelled texts."""
+    """A model from the feature counts (overwritten) and 0/1 labels of the labelled texts."""
     x = _weighted(counts, rarity)
     basis = _latent(x)
     return QualityModel(rarity, basis, _unit(x @ basis), labels.astype(np.float64))
@@ -130,8 +135,12 @@ def fit_quality(df: DataFrame, labels: DataFrame, label: str = "quality", id_col
     rows = learned.mapInArrow(count, "id bigint, label bigint, counts binary").dropDuplicates(["id"]).orderBy("id").toArrow()
     if not rows.num_rows:
         return None
-    counts = np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in rows.column("counts")]).astype(np.float32)
-    return fit_latent(counts, rows.column("label").to_numpy(), _rarity(df, text))
+    known, counts = rows.column("label").to_numpy(), np.empty((rows.num_rows, FEATURES), np.float32)
+    for row, value in zip(counts, rows.column("counts")):
+        row[:] = np.frombuffer(value.as_buffer(), "<u2")
+    del rows, value
+    pa.default_memory_pool().release_unused()
+    return fit_latent(counts, known, _rarity(df, text))
 
 
 def score_quality(df: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
