@@ -122,10 +122,7 @@ def exact_quantiles_by(
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], buckets: int | None = None) -> DataFrame:
     """One row with q_<i> for each requested quantile (null columns when there are no values)."""
-    one = df.select(F.lit(0).alias("_g"), value)
-    res = exact_quantiles_by(one, ["_g"], value, qs, buckets)
-    empty = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    return empty.join(res, "_g", "left").select(*[f"q_{i}" for i in range(len(qs))])
+    return exact_quantiles_by(df.select(value), [], value, qs, buckets)
 
 
 def exact_quantile(df: DataFrame, value: str, q: float, buckets: int | None = None) -> Column:

@@ -1,11 +1,10 @@
-"""Ingest dropped CSV files as they arrive, each file exactly once.
-
-Each micro-batch holds whole files (a file's lines arrive together). Inside
-`foreachBatch` the batch is parsed with the same rules as the batch reader;
-accepted files are written to the batch's own folder (a replayed batch
-replaces only its folder, so a restart never duplicates), files already
-ingested by earlier batches are skipped, and rejected files are recorded with
-their missing columns. The checkpoint keeps source progress across restarts.
+"""Ingest dropped CSV files as they arrive, each line exactly once.
+
+Inside `foreachBatch` the batch is parsed with the same rules as the batch
+reader; lines of accepted files are written to the batch's own folder (a
+replayed batch replaces only its folder, so a restart never duplicates). Lines
+already ingested are skipped, later lines of a known file are parsed with its
+stored header, and rejected files are recorded with their missing columns. The checkpoint keeps source progress across restarts.
 """
 
 from __future__ import annotations
@@ -26,12 +25,17 @@ RAW_SCHEMA = (
 
 
 def ingest_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    raw_dir, rejected_dir = os.path.join(out_dir, "raw_lines"), os.path.join(out_dir, "rejected_files")
+    raw_dir, rejected_dir, header_dir = (os.path.join(out_dir, x) for x in ("raw_lines", "rejected_files", "headers"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = _earlier_files(spark, raw_dir, batch_id)
-        fresh = batch.join(earlier, "file_name", "left_anti") if earlier is not None else batch
+        known = _earlier(spark, raw_dir, batch_id)
+        fresh = batch if known is None else batch.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        headers = _earlier(spark, header_dir, batch_id)
+        if headers is not None:  # later lines of a file whose header came before
+            fresh = fresh.unionByName(headers.join(fresh.select("file_name").distinct(), "file_name", "left_semi").select(fresh.columns))
+            fresh = fresh.dropDuplicates(["file_name", "line_no"])
+        write_batch(batch.where("line_no = 1"), header_dir, batch_id)
         write_batch(parse_csv_drops(fresh), raw_dir, batch_id)
         write_batch(rejected_files(fresh), rejected_dir, batch_id)
         batch.unpersist()
@@ -41,12 +45,11 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoin
     return writer.start()
 
 
-def _earlier_files(spark: SparkSession, raw_dir: str, batch_id: int):
-    """File names ingested by batches before this one (a replay of this batch is not 'earlier')."""
-    if not path_exists(spark, raw_dir):
+def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What batches before this one wrote (a replay of this batch is not 'earlier')."""
+    if not path_exists(spark, folder):
         return None
-    prior = spark.read.parquet(raw_dir).where(F.col("batch_id") < batch_id)
-    return prior.select("file_name").distinct()
+    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
 
 
 def ingest_csv_drops_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Score the request stream continuously and append results to an audit table.
 
-Re-sent requests (same request_id, identical row) are dropped by streaming
-de-duplication on (request_id, requested_at) within an event-time watermark,
-so de-duplication state stays bounded. Each micro-batch is scored with the
+A request counts once, however late it is sent again: each batch leaves out the
+request ids that earlier batches have written to the audit table. Each micro-batch is scored with the
 saved models against the feature table and written to its own batch folder:
 a replay after a restart rewrites the same folder, so no request is lost or
 logged twice.
@@ -18,9 +17,9 @@ from pyspark.sql import functions as F
 
 from custlens.plans.serving import score_requests
 from custlens.plans.training import Trained
+from custlens.session import path_exists
 from custlens.streaming.sources import read_batches, table_stream, write_batch
 
-DEDUP_WATERMARK = "30 days"
 AUDIT_SCHEMA = (
     "request_id bigint, timestamp timestamp, customer_id bigint, predicted_clv double, churn_probability double, "
     "cluster_label string, recommended_action string, model_version string, latency_ms double"
@@ -31,12 +30,15 @@ def score_stream(
     spark: SparkSession, requests: DataFrame, features: DataFrame, t: Trained, model_version: Column,
     out_dir: str, checkpoint: str, available_now: bool = True,
 ):
-    unique = requests.withWatermark("requested_at", DEDUP_WATERMARK).dropDuplicates(["request_id", "requested_at"])
     audit_dir = os.path.join(out_dir, "audit")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         started = time.time()
-        scored = score_requests(batch.drop("channel"), features, t, model_version, explanations=False).persist()
+        fresh = batch.drop("channel").dropDuplicates(["request_id"])
+        if path_exists(spark, audit_dir):
+            done = spark.read.parquet(audit_dir).where(F.col("batch_id") < batch_id).select("request_id")
+            fresh = fresh.join(done, "request_id", "left_anti")
+        scored = score_requests(fresh, features, t, model_version, explanations=False).persist()
         scored.count()
         latency = (time.time() - started) * 1000.0
         rows = scored.select(
@@ -46,7 +48,7 @@ def score_stream(
         write_batch(rows, audit_dir, batch_id)
         scored.unpersist()
 
-    writer = unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.sources.tables import table_path
-from custlens.session import path_exists
+from custlens.session import is_folder, path_exists
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream, oldest files first."""
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's Parquet files read as a stream; each batch takes all files that are there.
+
+    Files say nothing about event time, so a replay in several batches could pass the
+    watermark before older rows arrive.
+    """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 

@@ -15,22 +15,22 @@ from tests.oracle import assert_matches
 
 def test_cleaning_rules(spark):
     rows = [
-        ("A1", "1", "Good", "2", "2010-03-01 10:00:00", "5.0", "1001.0", "United Kingdom"),
-        ("A2", "2", "No customer", "1", "2010-03-02 10:00:00", "3.0", None, "United Kingdom"),
-        ("A3", "3", "Return", "-5", "2010-03-03 10:00:00", "4.0", "1002.0", "France"),
-        ("A4", "4", "Freebie", "1", "2010-03-04 10:00:00", "0.0", "1003.0", "France"),
-        ("A5", "5", "Bad date", "1", "not-a-date", "9.0", "1004.0", "Germany"),
-        ("A6", "6", None, "3", "2010-03-06 10:00:00", "2.0", "1005", "Germany"),
+        ("A10", "85A", "TIN LAMP", "3", "2021-05-11 08:30:00", "4.0", "2001.0", "Norway"),
+        ("A11", "86", "GUEST ORDER", "7", "2021-05-11 09:00:00", "1.25", None, "Norway"),
+        ("A12", "87", "SENT BACK", "-2", "2021-05-12 12:00:00", "6.5", "2002.0", "Italy"),
+        ("A13", "88", "GIFT", "5", "2021-05-12 13:00:00", "0", "2003.0", "Italy"),
+        ("A14", "89", "UNDATED", "2", "yesterday", "3.0", "2004.0", "Spain"),
+        ("A15", "90", None, "2", "2021-05-14 17:45:00", "7.5", "2005", "Spain"),
         ("A7", "7", "Impossible", "1", "2022-02-30 10:15:00", "1.0", "1006.0", None),
         ("A8", "8", "Other format", "1", "31/12/2022 09:00", "1.0", "1007.0", None),
         ("A9", "9", "Typo qty", "1O", "2010-03-06 10:00:00", "1.0", "1008.0", None),
-        ("A10", "10", "Spaces", " 4 ", "2010-03-07 10:00:00", " 2.5", "1009.0 ", None),
+        ("A16", "10", "Spaces", " 4 ", "2010-03-07 10:00:00", " 2.5", "1009.0 ", None),
     ]
     out = {r["Invoice"]: r for r in clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
-    assert set(out) == {"A1", "A6", "A10"}
-    assert out["A1"]["TotalAmount"] == 10.0 and out["A1"]["CustomerID"] == 1001
-    assert out["A6"]["Description"] == "Unknown" and out["A6"]["CustomerID"] == 1005
-    assert out["A10"]["Country"] == "Unknown" and out["A10"]["TotalAmount"] == 10.0
+    assert set(out) == {"A10", "A15", "A16"}
+    assert out["A10"]["TotalAmount"] == 12.0 and out["A10"]["CustomerID"] == 2001
+    assert out["A15"]["Description"] == "Unknown" and out["A15"]["CustomerID"] == 2005
+    assert out["A16"]["Country"] == "Unknown" and out["A16"]["TotalAmount"] == 10.0
 
 
 def test_missing_columns_named(spark):

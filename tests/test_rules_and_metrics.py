@@ -12,21 +12,21 @@ SCORES = "CustomerID bigint, PredictedCLV double, ChurnProbability double, Clust
 
 def test_actions(spark):
     df = spark.createDataFrame(
-        [(1, 100.0, 0.9, "Champions"), (2, 9000.0, 0.1, "Champions"), (3, 100.0, 0.1, "At Risk"), (4, 100.0, 0.1, "Loyal Customers")], SCORES
+        [(11, 40.0, 0.97, "Loyal Customers"), (12, 777.0, 0.02, "Regular Customers"), (13, 3.0, 0.3, "At Risk"), (14, 5.0, 0.33, "Champions")], SCORES
     )
-    out = {r["CustomerID"]: r["Actions"] for r in decisions.recommendation_actions(df, F.lit(5000.0)).collect()}
-    assert out == {1: ["Offer Discount"], 2: ["Mark as VIP"], 3: ["Send Retention Campaign"], 4: ["Maintain Engagement"]}
+    out = {r["CustomerID"]: r["Actions"] for r in decisions.recommendation_actions(df, F.lit(600.0)).collect()}
+    assert out == {11: ["Offer Discount"], 12: ["Mark as VIP"], 13: ["Send Retention Campaign"], 14: ["Maintain Engagement"]}
 
 
 def test_decisions_first_match(spark):
     df = spark.createDataFrame(
-        [(1, 20000.0, 0.95, "Champions"), (2, 100.0, 0.85, "Loyal"), (3, 15000.0, 0.05, "Champions"),
-         (4, 100.0, 0.1, "At Risk"), (5, 100.0, 0.1, "Loyal"), (6, None, None, None)], SCORES
+        [(1, 64000.0, 0.99, "Regular Customers"), (2, 12.0, 0.97, "Champions"), (3, 31000.0, 0.01, "Regular Customers"),
+         (4, 30.0, 0.2, "At Risk"), (5, 44.0, 0.15, "Champions"), (6, None, None, None)], SCORES
     )
     out = {r["CustomerID"]: (r["PriorityLevel"], r["RecommendedAction"], r["CustomerSegment"]) for r in decisions.recommendation_decision(df).collect()}
     assert out[1][0] == "High" and "Retention" in out[1][1]
     assert out[2][1] == "Offer Discount" and out[3][1].startswith("VIP")
-    assert out[4][1] == "Send Retention Campaign" and out[5] == ("Low", "Normal Engagement", "Loyal")
+    assert out[4][1] == "Send Retention Campaign" and out[5] == ("Low", "Normal Engagement", "Champions")
     assert out[6] == ("Low", "Normal Engagement", "Unknown")
     hits = {r["rule"]: r["customers"] for r in decisions.rule_hits(df).collect()}
     assert all(v > 0 for v in hits.values()) and sum(hits.values()) == 6
@@ -109,6 +109,6 @@ def test_classification(spark):
 
 
 def test_both_key_spellings(spark):
-    df = spark.createDataFrame([(1, 20000.0, 0.95, "Champions")], "CustomerID bigint, clv_prediction double, churn_probability double, cluster_label string")
+    df = spark.createDataFrame([(7, 50000.0, 0.93, "Regular Customers")], "CustomerID bigint, clv_prediction double, churn_probability double, cluster_label string")
     r = decisions.recommendation_decision(df).first()
-    assert r["PriorityLevel"] == "High" and r["CustomerSegment"] == "Champions"
+    assert r["PriorityLevel"] == "High" and r["CustomerSegment"] == "Regular Customers"

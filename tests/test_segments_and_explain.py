@@ -9,19 +9,19 @@ from custlens.plans import explain, segments
 
 
 def test_elbow_rule(spark):
-    assert segments.choose_k_local({2: 900, 3: 300, 4: 280, 5: 270, 6: 265}) == 3
-    assert segments.choose_k_local({2: 100}) == 2
-    df = spark.createDataFrame([(2, 900.0), (3, 300.0), (4, 280.0), (5, 270.0), (6, 265.0)], "k int, inertia double")
-    assert spark.range(1).select(segments.choose_k(df)).first()[0] == 3
+    assert segments.choose_k_local({2: 1200, 3: 1000, 4: 350, 5: 310, 6: 290}) == 4
+    assert segments.choose_k_local({5: 10}) == 5
+    df = spark.createDataFrame([(2, 1200.0), (3, 1000.0), (4, 350.0), (5, 310.0), (6, 290.0)], "k int, inertia double")
+    assert spark.range(1).select(segments.choose_k(df)).first()[0] == 4
 
 
 def test_cluster_names(spark):
-    four = spark.createDataFrame([(0, 6.0, 29.0, 8750.0), (1, 42.5, 11.5, 2900.0), (2, 205.0, 2.5, 390.0), (3, 355.0, 1.0, 55.0)],
+    four = spark.createDataFrame([(0, 150.0, 4.0, 600.0), (1, 12.0, 20.0, 5100.0), (2, 300.0, 1.5, 80.0), (3, 60.0, 9.0, 1900.0)],
                                  "Cluster int, Recency double, Frequency double, Monetary double")
     names = {r["Cluster"]: r["ClusterLabel"] for r in segments.label_clusters(four).collect()}
-    assert names == {0: "Champions", 1: "Loyal Customers", 2: "At Risk", 3: "Lost Customers"}
-    three = {r["Cluster"]: r["ClusterLabel"] for r in segments.label_clusters(four.where("Cluster < 3")).collect()}
-    assert three == {0: "Champions", 1: "Loyal Customers", 2: "At Risk"}
+    assert names == {1: "Champions", 3: "Loyal Customers", 0: "At Risk", 2: "Lost Customers"}
+    three = {r["Cluster"]: r["ClusterLabel"] for r in segments.label_clusters(four.where("Cluster != 2")).collect()}
+    assert three == {1: "Champions", 3: "Loyal Customers", 0: "At Risk"}
 
 
 def test_kmeans_inertia_is_recomputable(spark):
@@ -58,23 +58,23 @@ def test_linear_attributions_sum(spark):
 
 def test_wording(spark):
     top = spark.createDataFrame(
-        [(1, 1, "Recency", -0.11), (1, 2, "PredictedCLV", -0.08), (2, 1, "Recency", 0.4), (3, 1, "Frequency", -0.3),
+        [(1, 1, "Recency", -0.37), (1, 2, "PredictedCLV", -0.21), (2, 1, "Recency", 0.9), (3, 1, "Frequency", -0.6),
          (4, 1, "Frequency", 0.3), (5, 1, "RecentRevenueShare", 0.2)],
         "CustomerID bigint, rank int, Feature string, Contribution double",
     )
-    probs = spark.createDataFrame([(1, 0.075), (2, 0.88), (3, 0.5), (4, 0.5), (5, 0.39), (6, 0.7)], "CustomerID bigint, p double")
+    probs = spark.createDataFrame([(1, 0.12), (2, 0.93), (3, 0.55), (4, 0.61), (5, 0.2), (6, 0.81)], "CustomerID bigint, p double")
     out = {r["CustomerID"]: r["explanation"] for r in explain.churn_explanation_text(top, probs).collect()}
     assert out[1] == "Low churn risk, driven by recent activity and customer value profile."
     assert out[2].startswith("High churn risk") and "high recency" in out[2]
     assert "regular ordering" in out[3] and "low order frequency" in out[4]
     assert out[5] == "Low churn risk based on the customer's overall behaviour."
     assert out[6] == "High churn risk based on the customer's overall behaviour."
-    vals = spark.createDataFrame([(1, 9000.0), (5, 10.0)], "CustomerID bigint, v double")
+    vals = spark.createDataFrame([(1, 64000.0), (5, 3.0)], "CustomerID bigint, v double")
     clv = {r["CustomerID"]: r["explanation"] for r in explain.clv_explanation_text(top, vals).collect()}
     assert clv[1] == "High predicted value, driven by recency pattern."
     assert clv[5] == "Low predicted value, driven by recent revenue momentum."
     lines = explain.explanation_lines(top.withColumn("Direction", explain.direction(F.col("Contribution")))).collect()
-    assert "Recency (increase, SHAP=0.4000)" in [r["line"] for r in lines]
+    assert "Recency (increase, SHAP=0.9000)" in [r["line"] for r in lines]
 
 
 def _tree_setup(spark):
