@@ -2,12 +2,18 @@
 
 Finding the strings that can repeat at all takes anchors: of the GRAM-byte strings within a
 string of SPAN bytes, the one with the smallest hash. Equal strings have equal anchors, so
-only stretches around anchors that occur more than once are looked at further, and all
-stretches of one anchor meet in one cell. A cell builds a run-length index of its distinct
-stretches: their strings in suffix order, the Burrows-Wheeler transform (the byte before
-each string) cut into runs, and the text positions at the ends of the runs. Strings that
-match over their whole length lie side by side there in the order of the text, so each run
-tells which of its strings occur earlier.
+only stretches around anchors that occur more than once are looked at further.
+
+1. Of equal stretches, all but the earliest go as a whole: they are found by their hashes,
+   counted before the shuffle, and their bytes never move.
+2. The different stretches of one anchor meet in one cell. A cell builds a run-length index:
+   their strings in suffix order, the Burrows-Wheeler transform (the byte before each string)
+   cut into runs, and the text positions at the ends of the runs. Strings that match over
+   their whole length lie side by side there in the order of the text, so each run tells
+   which of its strings occur earlier.
+3. An anchor with more than CROWD different stretches (the edges of a passage that very many
+   documents quote) would fill one task. Its strings are compared by their hashes instead, so
+   they spread over the cluster and are pre-aggregated like the equal stretches.
 """
 
 from __future__ import annotations
@@ -22,13 +28,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import words
+from custlens.llm import bloom, words
 from custlens.llm.exact_dedup import mark_copies
+from custlens.session import materialize, write_and_read
 from custlens.sources.tables import read_table
 
 SPAN = 100
 GRAM = 32
 CELL_BYTES = 4 << 20
+CROWD = 1000
 _U = np.uint64
 _PLACE = (1 << 26) - 1
 
@@ -118,58 +126,63 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches, "text"):
-        anchor, text, start, _, _ = stretches(*words.byte_view(batch.column("text")))
-        yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64), "row": batch.column("row").take(pa.array(text)), "start": pa.array(start, pa.int32())})
+        anchor, text, start, end, digest = stretches(*words.byte_view(batch.column("text")))
+        yield pa.RecordBatch.from_pydict({
+            "anchor": anchor.view(np.int64), "digest": digest.view(np.int64), "id": batch.column("id").take(pa.array(text)),
+            "row": batch.column("row").take(pa.array(text)), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
+        })
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches that start at one of the listed places, with their bytes."""
+    """The bytes of each text's listed stretches; of those in a crowd, the hash of each string in place of the bytes."""
     for batch in words.slices(batches, "text"):
         data, offsets = words.byte_view(batch.column("text"))
-        anchor, text, start, end, digest = stretches(data, offsets)
-        listed = batch.column("starts")
-        owner = np.repeat(np.arange(batch.num_rows), np.asarray(listed.value_lengths()))
-        keep = np.isin(start + offsets[text], np.asarray(listed.flatten()) + offsets[owner])
-        anchor, text, start, end, digest = (x[keep] for x in (anchor, text, start, end, digest))
-        raw = data.tobytes()
-        at = offsets[text]
-        yield pa.RecordBatch.from_pydict({
-            "anchor": anchor.view(np.int64), "digest": digest.view(np.int64), "id": batch.column("id").take(pa.array(text)),
-            "row": batch.column("row").take(pa.array(text)), "start": pa.array(start, pa.int32()),
-            "bytes": pa.array([raw[a:b] for a, b in zip(start + at, end + at)], pa.binary()),
-        })
+        owner = np.repeat(np.arange(batch.num_rows), np.asarray(batch.column("listed").value_lengths()))
+        listed = batch.column("listed").flatten()
+        anchor, start, end = (np.asarray(listed.field(c)).astype(np.int64) for c in ("anchor", "start", "end"))
+        crowded = np.asarray(listed.field("crowded").cast(pa.int8())).astype(bool)
+        raw, at = data.tobytes(), offsets[owner]
+        few = np.flatnonzero(~crowded)
+        yield _context(batch, owner[few], anchor[few], start[few], pa.array([raw[a:b] for a, b in zip((start + at)[few], (end + at)[few])], pa.binary()))
+        many = np.flatnonzero(crowded)
+        if len(many):
+            sums, down = _sums(data)
+            strings = (end - start)[many] - SPAN + 1
+            which = np.repeat(many, strings)
+            begin = start[which] + np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
+            place = begin + at[which]
+            hashes = words.mix((sums[place + SPAN] - sums[place]) * down[place]).view(np.int64)
+            yield _context(batch, owner[which], hashes, begin, pa.nulls(len(which), pa.binary()))
+
+
+def _context(batch: pa.RecordBatch, owner: np.ndarray, key: np.ndarray, start: np.ndarray, raw: pa.Array) -> pa.RecordBatch:
+    text = pa.array(owner, pa.int64())
+    return pa.RecordBatch.from_pydict({
+        "key": pa.array(key, pa.int64()), "id": batch.column("id").take(text), "row": batch.column("row").take(text),
+        "start": pa.array(start, pa.int32()), "bytes": raw,
+    })
 
 
 def _cell(table: pa.Table) -> pa.RecordBatch:
-    """Marked bytes (row, first, last) of all stretches of some anchors; the rows come in the order of the text."""
-    anchor, digest, start = (table.column(c).to_numpy() for c in ("anchor", "digest", "start"))
+    """Marked bytes (row, first, last) of the different stretches of some anchors; the rows come in the order of the text."""
+    start, row = (table.column(c).to_numpy() for c in ("start", "row"))
     raw = pa.concat_arrays(table.column("bytes").chunks)
     size = np.asarray(pc.binary_length(raw), dtype=np.int64)
-    _, first = np.unique(anchor.view(_U) ^ words.mix(digest.view(_U)), return_index=True)  # the earliest of equal stretches
-    first.sort()
-    copies = np.setdiff1d(np.arange(len(start)), first, assume_unique=True)
-    data, offsets = _joined(raw, first)
-    strings = size[first] - SPAN + 1
-    owner = np.repeat(np.arange(len(first)), strings)
-    begins = offsets[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+    data, offsets = np.frombuffer(b"".join(raw.to_pylist()), np.uint8), np.cumsum([0, *size])
+    strings = size - SPAN + 1
+    begins = np.repeat(offsets[:-1], strings) + np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
     found = np.sort(run_index(data, begins).repeated())
     own = np.searchsorted(offsets, found, "right") - 1
     breaks = np.flatnonzero(np.concatenate([[True], (np.diff(found) > 1) | (np.diff(own) > 0)])) if len(found) else np.zeros(0, np.int64)
     ends = np.concatenate([breaks[1:], [len(found)]])[: len(breaks)] - 1
-    shift = start[first][own[breaks]] - offsets[own[breaks]]
-    rows = table.column("row").to_numpy()[np.concatenate([copies, first[own[breaks]]])]
+    shift = start[own[breaks]] - offsets[own[breaks]]
     return pa.RecordBatch.from_pydict({
-        "row": rows,
-        "first": pa.array(np.concatenate([start[copies], found[breaks] + shift]), pa.int64()),
-        "last": pa.array(np.concatenate([start[copies] + size[copies], found[ends] + shift + SPAN]), pa.int64()),
+        "row": row[own[breaks]],
+        "first": pa.array(found[breaks] + shift, pa.int64()),
+        "last": pa.array(found[ends] + shift + SPAN, pa.int64()),
     })
 
 
-def _joined(raw: pa.Array, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    chosen = raw.take(pa.array(which)).to_pylist()
-    return np.frombuffer(b"".join(chosen), np.uint8), np.cumsum([0, *map(len, chosen)])
-
-
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole anchors at a time, about CELL_BYTES together. Rows come sorted by anchor."""
     held, size = [], 0
@@ -178,8 +191,8 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += batch.nbytes
         if size >= CELL_BYTES:
             table = pa.Table.from_batches(held)
-            anchor = table.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))
+            key = table.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
             if cut:
                 yield _cell(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
@@ -210,25 +223,41 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], names=["id", "n_bytes", "n_removed", "spans", "kept_sha256", "kept_bytes"])
 
 
-def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The earliest of the rows with equal keys (with their number `n`), and all later ones."""
+    order = F.struct("id", "row", "start", "end")
+    firsts = materialize(rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")))
+    later = rows.join(firsts.where("n > 1").select(*keys, "first"), keys).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
+    return firsts, later.select("row", F.col("start").cast("bigint").alias("first"), F.col("end").cast("bigint").alias("last"))
+
+
+def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """(id, n_bytes, n_removed, spans, kept_sha256, kept_bytes) of each document without its repeated passages.
 
     A byte goes if it lies in a string of SPAN bytes that also starts earlier: in a document
     with a smaller id, or earlier in the same one. Null texts are empty ones; null ids come
-    first. Of rows with equal ids, the order is fixed but arbitrary.
+    first. Of rows with equal ids, the order is fixed but arbitrary. `crowd` only moves work
+    between the two ways of comparing strings.
     """
     docs = df.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     docs = docs.withColumns({"digest": F.sha2("text", 256), "order": -F.coalesce("id", F.lit(-(2**62)))})
     # A text that equals an earlier one goes as a whole, so it needn't be searched.
     docs = mark_copies(docs, "digest", "order").withColumn("row", F.xxhash64("id", "digest"))
-    texts = docs.where("kept").select("id", "row", "text").repartition("row")  # shuffled once, read twice
-    unmoved = docs.where("kept").select("row", "text")
-    again = unmoved.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = unmoved.mapInArrow(_places, "anchor bigint, row bigint, start int").join(again.select("anchor"), "anchor")
-    places = places.groupBy("row").agg(F.collect_list("start").alias("starts"))
-    contexts = texts.join(places, "row").mapInArrow(_contexts, "anchor bigint, digest bigint, id bigint, row bigint, start int, bytes binary")
-    cells = contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start")
-    marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint")
+    unmoved = docs.where("kept").select("id", "row", "text")
+    texts = unmoved.repartition("row")  # shuffled once, read twice
+    again = materialize(unmoved.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    places = unmoved.mapInArrow(_places, "anchor bigint, digest bigint, id bigint, row bigint, start int, end int")
+    places = write_and_read(places.where(bloom.may_contain(again, "anchor", F.col("anchor"), max(1, again.count()))), "repeats")
+    firsts, copies = _later(places, ["anchor", "digest"])
+    different = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    listed = firsts.join(different, "anchor").groupBy("first.row").agg(
+        F.collect_list(F.struct("anchor", "first.start", "first.end", (F.col("different") > crowd).alias("crowded"))).alias("listed")
+    )
+    contexts = texts.join(listed, "row").select("id", "row", "text", "listed")
+    contexts = write_and_read(contexts.mapInArrow(_contexts, "key bigint, id bigint, row bigint, start int, bytes binary"), "repeats")
+    cells = contexts.where("bytes is not null").repartition("key").sortWithinPartitions("key", "id", "row", "start")
+    strings = contexts.where("bytes is null").select("key", "id", "row", "start", (F.col("start") + SPAN).alias("end"))
+    marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint").unionByName(copies).unionByName(_later(strings, ["key"])[1])
     spans = marks.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     marked = texts.join(spans, "row", "left").select("id", "text", F.lit(False).alias("whole"), "spans")
     copies = docs.where(~F.col("kept")).select("id", "text", F.lit(True).alias("whole"), F.lit(None).cast(marked.schema["spans"].dataType).alias("spans"))

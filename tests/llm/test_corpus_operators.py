@@ -116,7 +116,8 @@ def test_repeats_match_brute_force(spark):
             gone[p : p + 100] |= data[p : p + 100] in seen
             seen.add(data[p : p + 100])
         expected[i] = bytes(np.frombuffer(data, np.uint8)[~gone])
-    assert {r.id: bytes(r.kept_bytes) for r in repeats.remove_repeats(_docs(spark, rows)).collect()} == expected
+    for crowd in (1, 2, 1000):
+        assert {r.id: bytes(r.kept_bytes) for r in repeats.remove_repeats(_docs(spark, rows), crowd=crowd).collect()} == expected
 
 
 def test_archives_round_trip_and_salvage(spark, small):
