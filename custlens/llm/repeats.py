@@ -35,7 +35,8 @@ from custlens.sources.tables import read_table
 
 SPAN = 100
 GRAM = 32
-CELL_BYTES = 4 << 20
+CELL_BYTES = 1 << 20
+PIECE_BYTES = 256 << 10
 CROWD = 1000
 _U = np.uint64
 _PLACE = (1 << 26) - 1
@@ -118,51 +119,74 @@ def run_index(data: np.ndarray, starts: np.ndarray) -> RunIndex:
     return RunIndex(rows, runs, fresh[runs])
 
 
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each batch with its stretches, a piece of a long text at a time.
+
+    Strings that start in one piece reach into the next, so none is missed. A stretch may be
+    cut in two there, which leaves every string in exactly one stretch.
+    """
+    for batch in words.slices(batches, "text", PIECE_BYTES):
+        data, offsets = words.byte_view(batch.column("text"))
+        if batch.num_rows > 1:
+            yield batch, *stretches(data, offsets)
+            continue
+        for base in range(0, len(data), PIECE_BYTES):
+            piece = data[base : base + PIECE_BYTES + SPAN - 1]
+            anchor, text, start, end, digest = stretches(piece, np.array([0, len(piece)]))
+            yield batch, anchor, text, start + base, end + base, digest
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in words.slices(batches, "text"):
-        anchor = stretches(*words.byte_view(batch.column("text")))[0]
+    for _, anchor, *_ in _found(batches):
         yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64)})
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in words.slices(batches, "text"):
-        anchor, text, start, end, digest = stretches(*words.byte_view(batch.column("text")))
+    for batch, anchor, text, start, end, digest in _found(batches):
         yield pa.RecordBatch.from_pydict({
             "anchor": anchor.view(np.int64), "digest": digest.view(np.int64), "id": batch.column("id").take(pa.array(text)),
             "row": batch.column("row").take(pa.array(text)), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
         })
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each text's listed stretches; of those in a crowd, the hash of each string in place of the bytes."""
-    for batch in words.slices(batches, "text"):
-        data, offsets = words.byte_view(batch.column("text"))
-        owner = np.repeat(np.arange(batch.num_rows), np.asarray(batch.column("listed").value_lengths()))
-        listed = batch.column("listed").flatten()
-        anchor, start, end = (np.asarray(listed.field(c)).astype(np.int64) for c in ("anchor", "start", "end"))
-        crowded = np.asarray(listed.field("crowded").cast(pa.int8())).astype(bool)
-        raw, at = data.tobytes(), offsets[owner]
-        few = np.flatnonzero(~crowded)
-        yield _context(batch, owner[few], anchor[few], start[few], pa.array([raw[a:b] for a, b in zip((start + at)[few], (end + at)[few])], pa.binary()))
-        many = np.flatnonzero(crowded)
-        if len(many):
-            sums, down = _sums(data)
-            strings = (end - start)[many] - SPAN + 1
-            which = np.repeat(many, strings)
-            begin = start[which] + np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
-            place = begin + at[which]
-            hashes = words.mix((sums[place + SPAN] - sums[place]) * down[place]).view(np.int64)
-            yield _context(batch, owner[which], hashes, begin, pa.nulls(len(which), pa.binary()))
-
-
-def _context(batch: pa.RecordBatch, owner: np.ndarray, key: np.ndarray, start: np.ndarray, raw: pa.Array) -> pa.RecordBatch:
+def _listed(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """(text, anchor, start, end) of the stretches listed beside each text."""
+    owner = np.repeat(np.arange(batch.num_rows), np.asarray(batch.column("listed").value_lengths()))
+    listed = batch.column("listed").flatten()
+    return owner, *(np.asarray(listed.field(c)).astype(np.int64) for c in ("anchor", "start", "end"))
+
+
+def _context(batch: pa.RecordBatch, owner: np.ndarray, key: np.ndarray, start: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
     text = pa.array(owner, pa.int64())
     return pa.RecordBatch.from_pydict({
         "key": pa.array(key, pa.int64()), "id": batch.column("id").take(text), "row": batch.column("row").take(text),
-        "start": pa.array(start, pa.int32()), "bytes": raw,
+        "start": pa.array(start, pa.int32()), **more,
     })
 
 
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed stretches with their bytes."""
+    for batch in words.slices(batches, "text", PIECE_BYTES):
+        data, offsets = words.byte_view(batch.column("text"))
+        owner, anchor, start, end = _listed(batch)
+        raw, at = data.tobytes(), offsets[owner]
+        yield _context(batch, owner, anchor, start, bytes=pa.array([raw[a:b] for a, b in zip(start + at, end + at)], pa.binary()))
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each string of the listed stretches."""
+    for batch in words.slices(batches, "text", PIECE_BYTES):
+        data, offsets = words.byte_view(batch.column("text"))
+        sums, down = _sums(data)
+        owner, _, start, end = _listed(batch)
+        strings = end - start - SPAN + 1
+        which = np.repeat(np.arange(len(start)), strings)
+        begin = start[which] + np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
+        place = begin + offsets[owner[which]]
+        hashes = words.mix((sums[place + SPAN] - sums[place]) * down[place]).view(np.int64)
+        yield _context(batch, owner[which], hashes, begin, end=pa.array(begin + SPAN, pa.int32()))
+
+
 def _cell(table: pa.Table) -> pa.RecordBatch:
     """Marked bytes (row, first, last) of the different stretches of some anchors; the rows come in the order of the text."""
     start, row = (table.column(c).to_numpy() for c in ("start", "row"))
@@ -203,19 +227,22 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the marked bytes out of each text."""
-    for batch in words.slices(batches, "text"):
-        out = []
-        for text, whole, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "whole", "spans"))):
-            data = text.encode()
-            merged = [[0, len(data)]] if whole and len(data) >= SPAN else []
-            for first, last in sorted((s["first"], s["last"]) for s in spans or []):
-                if merged and first <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], last)
-                else:
-                    merged.append([first, last])
-            edges = [0, *(x for span in merged for x in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((len(data), len(data) - len(kept), [{"first": a, "last": b} for a, b in merged], hashlib.sha256(kept).hexdigest(), kept))
+    for batch in words.slices(batches, "text", PIECE_BYTES):
+        data, offsets = words.byte_view(batch.column("text"))
+        size, marks = np.diff(offsets), batch.column("spans")
+        owner = np.repeat(np.arange(batch.num_rows), np.asarray(pc.fill_null(pc.list_value_length(marks), 0)))
+        first, last = (np.asarray(marks.flatten().field(c)) + offsets[owner] for c in ("first", "last"))
+        whole = np.asarray(batch.column("whole").cast(pa.int8())).astype(bool) & (size >= SPAN)
+        depth = np.bincount(np.concatenate([first, offsets[:-1][whole]]), minlength=len(data) + 1).astype(np.int32)
+        depth -= np.bincount(np.concatenate([last, offsets[1:][whole]]), minlength=len(data) + 1).astype(np.int32)
+        gone = np.cumsum(depth[:-1]) > 0
+        raw, out = data.tobytes(), []
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)).tolist()
+            around = [0, *edges, int(b - a)]
+            kept = b"".join(raw[a + x : a + y] for x, y in zip(around[::2], around[1::2]))
+            spans = [{"first": x, "last": y} for x, y in zip(edges[::2], edges[1::2])]
+            out.append((int(b - a), int(b - a) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
         columns = list(zip(*out))
         spans = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         types = [pa.int64(), pa.int64(), spans, pa.string(), pa.binary()]
@@ -226,7 +253,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """The earliest of the rows with equal keys (with their number `n`), and all later ones."""
     order = F.struct("id", "row", "start", "end")
-    firsts = materialize(rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")))
+    firsts = write_and_read(rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")), "repeats")
     later = rows.join(firsts.where("n > 1").select(*keys, "first"), keys).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
     return firsts, later.select("row", F.col("start").cast("bigint").alias("first"), F.col("end").cast("bigint").alias("last"))
 
@@ -250,13 +277,13 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", cr
     places = write_and_read(places.where(bloom.may_contain(again, "anchor", F.col("anchor"), max(1, again.count()))), "repeats")
     firsts, copies = _later(places, ["anchor", "digest"])
     different = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
-    listed = firsts.join(different, "anchor").groupBy("first.row").agg(
-        F.collect_list(F.struct("anchor", "first.start", "first.end", (F.col("different") > crowd).alias("crowded"))).alias("listed")
-    )
-    contexts = texts.join(listed, "row").select("id", "row", "text", "listed")
-    contexts = write_and_read(contexts.mapInArrow(_contexts, "key bigint, id bigint, row bigint, start int, bytes binary"), "repeats")
-    cells = contexts.where("bytes is not null").repartition("key").sortWithinPartitions("key", "id", "row", "start")
-    strings = contexts.where("bytes is null").select("key", "id", "row", "start", (F.col("start") + SPAN).alias("end"))
+    stretch = F.struct("anchor", "first.start", "first.end")
+    seen = firsts.join(different, "anchor")
+    few, many = (seen.where(c).groupBy("first.row").agg(F.collect_list(stretch).alias("listed")) for c in (F.col("different") <= crowd, F.col("different") > crowd))
+    contexts = texts.join(few, "row").select("id", "row", "text", "listed").mapInArrow(_contexts, "key bigint, id bigint, row bigint, start int, bytes binary")
+    cells = contexts.repartition("key").sortWithinPartitions("key", "id", "row", "start")
+    strings = texts.join(many, "row").select("id", "row", "text", "listed").mapInArrow(_strings, "key bigint, id bigint, row bigint, start int, end int")
+    strings = write_and_read(strings, "repeats")
     marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint").unionByName(copies).unionByName(_later(strings, ["key"])[1])
     spans = marks.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     marked = texts.join(spans, "row", "left").select("id", "text", F.lit(False).alias("whole"), "spans")

@@ -52,14 +52,14 @@ class _Powers:
         return cls.up, cls.down
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most SLICE_ROWS rows and about SLICE_BYTES of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_ROWS rows and `most` bytes of text, one row at least."""
     for batch in batches:
         ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + SLICE_BYTES, "right"))))
+            stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + most, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -108,6 +108,7 @@ def test_components(spark):
 def test_repeats_match_brute_force(spark):
     passage = _text(9, 60)
     rows = [(1, _text(1) + passage), (2, passage[40:] + "é" + _text(2)), (3, _text(3) + passage + passage), (4, _text(1) + passage), (5, "ab" * 200), (6, None), (7, "short"), (8, "short")]
+    rows.append((9, _text(20, 60000)[: repeats.PIECE_BYTES - 40] + passage + _text(21)))  # over the border of two pieces
     seen, expected = set(), {}
     for i, text in rows:
         data = (text or "").encode()
