@@ -12,8 +12,10 @@ only stretches around anchors that occur more than once are looked at further.
    their whole length lie side by side there in the order of the text, so each run tells
    which of its strings occur earlier.
 3. An anchor with more than CROWD different stretches (the edges of a passage that very many
-   documents quote) would fill one task. Its strings are compared by their hashes instead, so
-   they spread over the cluster and are pre-aggregated like the equal stretches.
+   documents quote) would fill one task. Its stretches are cut into blocks of BLOCK strings,
+   whose equals are found like those of stretches. Only blocks that still share the bytes
+   common to all their strings have these compared one by one, by their hashes. So the work
+   spreads over the cluster, and equals are counted before the shuffle.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ GRAM = 32
 CELL_BYTES = 1 << 20
 PIECE_BYTES = 256 << 10
 CROWD = 1000
+BLOCK = 10
 _U = np.uint64
 _PLACE = (1 << 26) - 1
 
@@ -173,18 +176,38 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _context(batch, owner, anchor, start, bytes=pa.array([raw[a:b] for a, b in zip(start + at, end + at)], pa.binary()))
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of each string of the listed stretches."""
+def _each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... of each row, `count` numbers each."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed stretches in blocks of strings, with the hash of each string. Blocks that share a string have equal keys."""
     for batch in words.slices(batches, "text", PIECE_BYTES):
         data, offsets = words.byte_view(batch.column("text"))
         sums, down = _sums(data)
-        owner, _, start, end = _listed(batch)
-        strings = end - start - SPAN + 1
-        which = np.repeat(np.arange(len(start)), strings)
-        begin = start[which] + np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
-        place = begin + offsets[owner[which]]
-        hashes = words.mix((sums[place + SPAN] - sums[place]) * down[place]).view(np.int64)
-        yield _context(batch, owner[which], hashes, begin, end=pa.array(begin + SPAN, pa.int32()))
+
+        def hashed(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+            return words.mix((sums[end] - sums[begin]) * down[begin])
+
+        owner, anchor, start, end = _listed(batch)
+        start, stop = start + offsets[owner], end + offsets[owner] - SPAN + 1  # where its strings start
+        grams = (stop - 1)[:, None] + np.arange(SPAN - GRAM + 1)
+        grams = np.minimum(grams, (start + SPAN - GRAM)[:, None])
+        at = grams[np.arange(len(start)), np.argmax(hashed(grams, grams + GRAM) == anchor.view(_U)[:, None], axis=1)]
+        low, high = (start - at) // BLOCK, (stop - 1 - at) // BLOCK  # blocks lie alike around the anchor in every stretch
+        which = np.repeat(np.arange(len(start)), high - low + 1)
+        nth = _each(low, high - low + 1)
+        border = at[which] + nth * BLOCK
+        first, last = np.maximum(border, start[which]), np.minimum(border + BLOCK, stop[which])
+        key = words.mix(hashed(border + BLOCK - 1, border + SPAN) ^ words.mix(anchor[which].view(_U) + nth.astype(_U)))
+        digest = words.mix(hashed(first, last + SPAN - 1) ^ ((first - border) * SPAN + last - first).astype(_U))
+        strings = _each(first, last - first)
+        shift = offsets[owner[which]]
+        yield _context(
+            batch, owner[which], key.view(np.int64), first - shift, end=pa.array(last + SPAN - 1 - shift, pa.int32()), digest=pa.array(digest.view(np.int64)),
+            strings=pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(last - first)]), pa.int32()), pa.array(hashed(strings, strings + SPAN).view(np.int64))),
+        )
 
 
 def _cell(table: pa.Table) -> pa.RecordBatch:
@@ -250,14 +273,20 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], names=["id", "n_bytes", "n_removed", "spans", "kept_sha256", "kept_bytes"])
 
 
-def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The earliest of the rows with equal keys (with their number `n`), and all later ones."""
-    order = F.struct("id", "row", "start", "end")
+def _later(rows: DataFrame, keys: list[str], *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The earliest of the rows with equal keys (with their number `n`), and the marks of all later ones."""
+    order = F.struct("id", "row", "start", "end", *carried)
     firsts = write_and_read(rows.groupBy(*keys).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")), "repeats")
-    later = rows.join(firsts.where("n > 1").select(*keys, "first"), keys).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
+    places = firsts.where("n > 1").select(*keys, F.col("first.row").alias("row1"), F.col("first.start").alias("start1"))
+    later = rows.join(places, keys).where("row != row1 or start != start1")
     return firsts, later.select("row", F.col("start").cast("bigint").alias("first"), F.col("end").cast("bigint").alias("last"))
 
 
+def _shared(firsts: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has several different ones, with their number."""
+    return firsts.join(firsts.groupBy(key).agg(F.count(F.lit(1)).alias("different")).where("different > 1"), key)
+
+
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """(id, n_bytes, n_removed, spans, kept_sha256, kept_bytes) of each document without its repeated passages.
 
@@ -276,15 +305,21 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", cr
     places = unmoved.mapInArrow(_places, "anchor bigint, digest bigint, id bigint, row bigint, start int, end int")
     places = write_and_read(places.where(bloom.may_contain(again, "anchor", F.col("anchor"), max(1, again.count()))), "repeats")
     firsts, copies = _later(places, ["anchor", "digest"])
-    different = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
     stretch = F.struct("anchor", "first.start", "first.end")
-    seen = firsts.join(different, "anchor")
+    seen = _shared(firsts, "anchor")
     few, many = (seen.where(c).groupBy("first.row").agg(F.collect_list(stretch).alias("listed")) for c in (F.col("different") <= crowd, F.col("different") > crowd))
     contexts = texts.join(few, "row").select("id", "row", "text", "listed").mapInArrow(_contexts, "key bigint, id bigint, row bigint, start int, bytes binary")
     cells = contexts.repartition("key").sortWithinPartitions("key", "id", "row", "start")
-    strings = texts.join(many, "row").select("id", "row", "text", "listed").mapInArrow(_strings, "key bigint, id bigint, row bigint, start int, end int")
-    strings = write_and_read(strings, "repeats")
-    marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint").unionByName(copies).unionByName(_later(strings, ["key"])[1])
+    blocks = texts.join(many, "row").select("id", "row", "text", "listed").mapInArrow(
+        _blocks, "key bigint, id bigint, row bigint, start int, end int, digest bigint, strings array<bigint>"
+    )
+    parts, later_blocks = _later(write_and_read(blocks, "repeats"), ["key", "digest"], "strings")
+    strings = _shared(parts, "key").select("first.*").select("id", "row", "start", F.posexplode("strings").alias("nth", "key"))
+    strings = strings.select("key", "id", "row", (F.col("start") + F.col("nth")).alias("start"), (F.col("start") + F.col("nth") + SPAN).alias("end"))
+    later_strings = _later(strings, ["key"])[1]
+    marks = cells.mapInArrow(_cells, "row bigint, first bigint, last bigint")
+    for more in (copies, later_blocks, later_strings):
+        marks = marks.unionByName(more)
     spans = marks.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     marked = texts.join(spans, "row", "left").select("id", "text", F.lit(False).alias("whole"), "spans")
     copies = docs.where(~F.col("kept")).select("id", "text", F.lit(True).alias("whole"), F.lit(None).cast(marked.schema["spans"].dataType).alias("spans"))
