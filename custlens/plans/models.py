@@ -191,26 +191,26 @@ class ClvModel:
     design: Design
     models: dict
 
-    def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        """key, prediction (revenue, ≥ 0 only for two-stage), log_prediction (explained space)."""
+    def with_scores(self, df: DataFrame) -> DataFrame:
+        """The rows with prediction (revenue, ≥ 0 only for two-stage) and log_prediction (explained
+        space) added; two-stage models add buy_probability too."""
         self.design.check(df)
-        x = df.select(key, self.design.vector().alias("features"))
-        if self.kind == "linear_regression":
-            out = self.models["reg"].transform(x)
-            return out.select(key, F.col("prediction"), F.col("prediction").alias("log_prediction"))
-        if self.kind in ("random_forest", "gradient_boosting"):
-            out = self.models["reg"].transform(x)
-            return out.select(key, F.expm1("prediction").alias("prediction"), F.col("prediction").alias("log_prediction"))
-        clf = self.models["clf"].transform(x).select(
-            key, "features", vector_to_array("probability")[1].alias("buy_probability")
-        )
-        both = self.models["reg"].transform(clf)
-        return both.select(
-            key,
-            (F.col("buy_probability") * F.greatest(F.expm1("prediction"), F.lit(0.0))).alias("prediction"),
-            F.col("prediction").alias("log_prediction"),
-            "buy_probability",
-        )
+        own = [F.col(c) for c in df.columns]
+        x = df.withColumn("features", self.design.vector())
+        if self.kind == "two_stage":
+            own.append(F.col("buy_probability"))
+            bought = self.models["clf"].transform(x).withColumn("buy_probability", vector_to_array("probability")[1])
+            x = bought.select(*own, "features")
+            revenue = F.col("buy_probability") * F.greatest(F.expm1("prediction"), F.lit(0.0))
+        else:
+            revenue = F.col("prediction") if self.kind == "linear_regression" else F.expm1("prediction")
+        out = self.models["reg"].transform(x)
+        return out.select(*own, revenue.alias("prediction"), F.col("prediction").alias("log_prediction"))
+
+    def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        """The key and the added columns of `with_scores`."""
+        bought = ["buy_probability"] if self.kind == "two_stage" else []
+        return self.with_scores(df).select(key, "prediction", "log_prediction", *bought)
 
 
 def _clv_regressor(kind: str, p: ModelParams, label: str):
@@ -247,11 +247,14 @@ class ChurnModel:
     design: Design
     model: object
 
-    def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
+    def with_scores(self, df: DataFrame) -> DataFrame:
+        """The rows with the probability of churn added."""
         self.design.check(df)
-        x = df.select(key, self.design.vector().alias("features"))
-        out = self.model.transform(x)
-        return out.select(key, vector_to_array("probability")[1].alias("probability"))
+        out = self.model.transform(df.withColumn("features", self.design.vector()))
+        return out.select(*df.columns, vector_to_array("probability")[1].alias("probability"))
+
+    def predict(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        return self.with_scores(df).select(key, "probability")
 
 
 def fit_churn(train: DataFrame, kind: str, p: ModelParams, label: str = "ChurnLabel") -> ChurnModel:

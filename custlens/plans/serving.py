@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.operators.shapley import shapley_values
-from custlens.plans import decisions, explain, models, segments
+from custlens.plans import decisions, explain, models
 from custlens.plans.aggregates import customer_products
 
 from custlens.plans.features import NUMERIC_FEATURES, customer_features
 from custlens.plans.history import AuditLog
 from custlens.plans.registry import pretty_name, production_version
-from custlens.plans.requests import request_triage, scenario_validation, write_rejected
+from custlens.plans.requests import request_triage, scenario_validation, write_invalid_scenarios, write_rejected
 from custlens.plans.scores import DEFAULT_SEGMENT
-from custlens.plans.training import Trained, score_features, trained_for
+from custlens.plans.training import Trained, churn_inputs, score_features, trained_for
 from custlens.session import materialize, work_path, write_and_read
 from custlens.sources.tables import read_table
 
@@ -108,23 +108,13 @@ def model_importance(
 # ---------------------------------------------------------------- request scoring
 
 
-def _churn_inputs(features: DataFrame, t: Trained) -> DataFrame:
-    """Feature rows with the full-fit CLV score and the saved segment, as the churn model expects."""
-    rfm = features.select(KEY, "Recency", "Frequency", "Monetary")
-    seg = segments.assign_clusters(rfm, t.segmenter).select(
-        KEY, segments.label_expr(t.segmenter, F.col("Cluster"), DEFAULT_SEGMENT).alias("ClusterLabel")
-    )
-    clv = t.clv.predict(features).select(KEY, F.greatest(F.col("prediction"), F.lit(0.0)).alias("PredictedCLV"))
-    return features.join(clv, KEY).join(seg, KEY)
-
-
 def churn_drivers(features: DataFrame, t: Trained, background_rows: int = BACKGROUND_ROWS) -> DataFrame:
     """(CustomerID, drivers): each customer's top churn drivers as formatted lines, strongest first.
 
     Work per customer is fixed by the background size and the orderings, so the
     job grows linearly with the customers explained and spreads over the cluster.
     """
-    to_explain = _churn_inputs(features, t)
+    to_explain = churn_inputs(features, t)
     background = models.background_sample(t.churn_data, background_rows)
     contrib = explain_rows(t, "churn", to_explain, background)
     lines = explain.explanation_lines(explain.top_features(contrib, TOP_DRIVERS))
@@ -202,20 +192,26 @@ def _numeric_as_double(df: DataFrame, known: list[str] = NUMERIC_FEATURES) -> Da
 
 def apply_overrides(features: DataFrame, scenarios: DataFrame, known: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """One row per scenario: the stored feature row with each named feature replaced
-    (numeric features as doubles, so overridden values are kept exactly)."""
-    entries = F.transform(F.coalesce(F.col("overrides"), F.array()), lambda o: F.struct(o["feature"].alias("k"), o["value"].alias("v")))
-    ov = F.map_from_entries(entries)
-    j = scenarios.select("scenario_id", F.col("customer_id").alias(KEY), ov.alias("_ov")).join(_numeric_as_double(features, known), KEY)
-    replaced = [
-        F.when(F.map_contains_key("_ov", c), F.col("_ov")[c]).otherwise(F.col(c)).alias(c) if c in known else F.col(c)
-        for c in features.columns if c != KEY
-    ]
+    (numeric features as doubles, so overridden values are kept exactly). Of several
+    overrides of one feature, the last counts."""
+    latest_first = F.reverse("overrides").alias("_ov")
+    j = scenarios.select("scenario_id", F.col("customer_id").alias(KEY), latest_first).join(_numeric_as_double(features, known), KEY)
+
+    def replaced_value(c: str) -> Column:
+        named = F.filter("_ov", lambda o: o["feature"] == c)
+        return F.when(F.size(named) > 0, F.get(named, F.lit(0))["value"]).otherwise(F.col(c)).alias(c)
+
+    replaced = [replaced_value(c) if c in known else F.col(c) for c in features.columns if c != KEY]
     return j.select("scenario_id", KEY, *replaced)
 
 
-def scenario_rescore(scenarios: DataFrame, features: DataFrame, t: Trained) -> DataFrame:
-    """Baseline and simulated scores per valid scenario; nothing is logged."""
-    valid = scenario_validation(scenarios, features).where(F.col("status") == "ok").select("scenario_id")
+def scenario_rescore(scenarios: DataFrame, features: DataFrame, t: Trained, errors_path: str | None = None) -> DataFrame:
+    """Baseline and simulated scores per valid scenario; nothing is logged. The others go to
+    the table at `errors_path` with their message."""
+    validated = scenario_validation(scenarios, features)
+    if errors_path:
+        write_invalid_scenarios(validated, errors_path)
+    valid = validated.where(F.col("status") == "ok").select("scenario_id")
     ok = scenarios.join(valid, "scenario_id", "left_semi")
     simulated = apply_overrides(features, ok)
     base = _numeric_as_double(features.join(ok.select(F.col("customer_id").alias(KEY)).distinct(), KEY, "left_semi"))
@@ -256,7 +252,7 @@ def customer_briefing(
     ids = customers.select(KEY).distinct()
     feats = features.join(ids, KEY, "left_semi")
     head = scores.select(KEY, "PredictedCLV", "ChurnProbability", "ClusterLabel", "model_version")
-    inputs = _churn_inputs(feats, t)
+    inputs = churn_inputs(feats, t)
     contrib = explain_rows(t, "churn", inputs, models.background_sample(t.churn_data, background_rows))
     top = explain.top_features(contrib, TOP_DRIVERS)
     drivers = top.groupBy(KEY).agg(
@@ -265,7 +261,7 @@ def customer_briefing(
     prods = customer_products(clean.join(ids, KEY, "left_semi"), products).groupBy(KEY).agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("Revenue")).alias("neg"), "StockCode", "Description", "Revenue", "Units"))), 1, products).alias("_p")
     ).select(KEY, F.transform("_p", lambda p: F.struct(p["StockCode"].alias("StockCode"), p["Description"].alias("Description"), p["Revenue"].alias("Revenue"), p["Units"].alias("Units"))).alias("top_products"))
-    band = explain.risk_band(F.col("ChurnProbability"))
+    band = F.when(F.col("ChurnProbability").isNull(), F.lit("Unknown")).otherwise(explain.risk_band(F.col("ChurnProbability")))
     out = feats.join(head, KEY, "left").join(drivers, KEY, "left").join(prods, KEY, "left")
     return out.select(
         KEY,
@@ -331,7 +327,8 @@ def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_for(spark, data_dir)
     feats = materialize(customer_features(_clean(spark, data_dir)))
-    return scenario_rescore(read_table(spark, data_dir, "scenario_requests"), feats, t)
+    errors = work_path(spark, "scenarios", uuid.uuid4().hex, "invalid")
+    return scenario_rescore(read_table(spark, data_dir, "scenario_requests"), feats, t, errors)
 
 
 def customer_briefing_job(spark: SparkSession, data_dir: str) -> DataFrame:

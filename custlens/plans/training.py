@@ -57,6 +57,7 @@ class Trained:
     clv_data: DataFrame | None = None
     churn_data: DataFrame | None = None
     out_dir: str | None = None
+    segment_table: DataFrame | None = None
 
 
 def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), horizon_days: int = 90) -> Trained:
@@ -105,7 +106,8 @@ def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), ho
         "churn_best_model": churn_best,
         "high_clv_threshold": threshold,
     }
-    return Trained(seg_all, clv_full, churn_full, threshold, clv_report, churn_report, scored, report, clv_data, churn_data)
+    return Trained(seg_all, clv_full, churn_full, threshold, clv_report, churn_report, scored, report, clv_data, churn_data,
+                   segment_table=segments.segment_customers(rfm_all, seg_all))
 
 
 def training_report(t: Trained) -> DataFrame:
@@ -151,7 +153,7 @@ def save_trained(spark: SparkSession, t: Trained, out_dir: str) -> None:
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(out_dir, "manifest")
     )
-    tables = {"scored_customers": t.scored, "clv_report": t.clv_report, "churn_report": t.churn_report,
+    tables = {"segments": t.segment_table, "scored_customers": t.scored, "clv_report": t.clv_report, "churn_report": t.churn_report,
               "clv_training_set": t.clv_data, "churn_training_set": t.churn_data}
     for name, df in tables.items():
         if df is not None:
@@ -173,7 +175,7 @@ def load_trained(spark: SparkSession, out_dir: str) -> Trained:
         return spark.read.parquet(path) if path_exists(spark, path) else None
 
     return Trained(seg, clv, churn, m["threshold"], table("clv_report"), table("churn_report"), table("scored_customers"),
-                   m["report"], table("clv_training_set"), table("churn_training_set"), out_dir)
+                   m["report"], table("clv_training_set"), table("churn_training_set"), out_dir, table("segments"))
 
 
 def _importance(names: list[str], model) -> list[tuple[str, float]]:
@@ -206,16 +208,17 @@ def churn_importance(t: Trained) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
+def churn_inputs(features: DataFrame, t: Trained) -> DataFrame:
+    """Feature rows with the saved segment and the full-fit CLV score, as the churn model expects."""
+    label = segments.label_expr(t.segmenter, F.col("Cluster"), DEFAULT_SEGMENT)
+    placed = segments.assign_clusters(features, t.segmenter).withColumn("ClusterLabel", label)
+    scored = t.clv.with_scores(placed).withColumn("PredictedCLV", F.greatest(F.col("prediction"), F.lit(0.0)))
+    return scored.select(*features.columns, "ClusterLabel", "PredictedCLV")
+
+
 def score_features(features: DataFrame, t: Trained, model_version=None) -> DataFrame:
-    """Segment, CLV (≥ 0), churn probability and actions for every feature row, in one plan."""
-    rfm = features.select(models.KEY, "Recency", "Frequency", "Monetary")
-    seg = segments.assign_clusters(rfm, t.segmenter).select(
-        models.KEY, segments.label_expr(t.segmenter, F.col("Cluster"), DEFAULT_SEGMENT).alias("ClusterLabel")
-    )
-    clv = t.clv.predict(features).select(models.KEY, F.greatest(F.col("prediction"), F.lit(0.0)).alias("PredictedCLV"))
-    enriched = features.join(clv, models.KEY).join(seg, models.KEY)
-    churn = t.churn.predict(enriched).withColumnRenamed("probability", "ChurnProbability")
-    out = enriched.select(models.KEY, "ClusterLabel", "PredictedCLV").join(churn, models.KEY)
+    """Segment, CLV (≥ 0), churn probability and actions for every feature row, in one pass without a join."""
+    out = t.churn.with_scores(churn_inputs(features, t)).withColumnRenamed("probability", "ChurnProbability")
     v, p, s = decisions.normalised_scores(out)
     actions = decisions.action_list(v, p, s, F.lit(t.threshold).cast("double"))
     version = model_version if model_version is not None else F.lit("unregistered")
