@@ -94,6 +94,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def purchases_and_returns(raw: DataFrame) -> DataFrame:
+    """Clean lines together with returns: lines that pass every other rule but have a negative quantity."""
+    typed, _ = _typed(raw)
+    moved = F.col("InvoiceDate").isNotNull() & F.col("CustomerID").isNotNull() & (F.col("Quantity") != 0) & (F.col("Price") > 0)
+    return typed.where(moved).select(*CLEAN_COLUMNS[:-1], (F.col("Quantity") * F.col("Price")).alias("TotalAmount"))
+
+
 def preprocessing_summary(raw: DataFrame) -> DataFrame:
     """One-row cleaning summary, computed in a single pass over the raw lines.
 

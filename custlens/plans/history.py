@@ -150,6 +150,16 @@ def history_read(
     )
 
 
+def history_page_stats(
+    log_df: DataFrame, customer_id: int | None = None, min_churn_probability: float | None = None, limit: int = 200
+) -> DataFrame:
+    """Rows in the log, rows on the page of `history_read`, and the mean latency of the rows on it."""
+    page = history_read(log_df, customer_id, min_churn_probability, limit)
+    shown = page.agg(F.count(F.lit(1)).alias("returned"), F.avg("latency_ms").alias("avg_latency_ms"))
+    total = log_df.agg(F.count(F.lit(1))).scalar()
+    return shown.select(total.alias("total_recorded"), "returned", "avg_latency_ms")
+
+
 def history_summary(log_df: DataFrame, registry: DataFrame) -> DataFrame:
     base = log_df.agg(
         F.count(F.lit(1)).alias("total_predictions"),
@@ -188,6 +198,9 @@ HISTORY_READ_SQL = """SELECT row_number() OVER (ORDER BY timestamp DESC, custome
        (SELECT count(*) FROM prediction_log) AS matching, (SELECT count(*) FROM prediction_log) AS total_recorded
 FROM prediction_log ORDER BY timestamp DESC, customer_id, latency_ms LIMIT 100"""
 
+HISTORY_PAGE_STATS_SQL = """SELECT (SELECT count(*) FROM prediction_log) AS total_recorded, count(*) AS returned, avg(latency_ms) AS avg_latency_ms
+FROM (SELECT latency_ms FROM prediction_log ORDER BY timestamp DESC, customer_id, latency_ms LIMIT 200)"""
+
 HISTORY_SUMMARY_SQL = """WITH best AS (
   SELECT version FROM (
     SELECT version, row_number() OVER (ORDER BY trained_at::TIMESTAMPTZ DESC, version COLLATE "C" DESC) AS rn
@@ -226,6 +239,10 @@ def history_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_read(_log(spark, data_dir))
 
 
+def history_page_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_page_stats(_log(spark, data_dir))
+
+
 def history_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_summary(_log(spark, data_dir), read_table(spark, data_dir, "model_registry"))
 

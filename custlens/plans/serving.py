@@ -76,12 +76,12 @@ def explain_rows(
 
 
 def explain_task(
-    t: Trained, task: str, explained_rows: int = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42
+    t: Trained, task: str, explained_rows: int | None = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42
 ) -> DataFrame:
     """Shapley attributions of one model's score ("clv" or "churn") for a fixed-seed
-    sample of its training customers against a fixed-seed background sample."""
+    sample of its training customers (None: all of them) against a fixed-seed background sample."""
     data = t.clv_data if task == "clv" else t.churn_data
-    explained = models.background_sample(data, explained_rows, seed)
+    explained = data if explained_rows is None else models.background_sample(data, explained_rows, seed)
     background = models.background_sample(data, background_rows, seed)
     return explain_rows(t, task, explained, background, seed=seed)
 
@@ -97,12 +97,10 @@ def explain_scores(t: Trained, explained_rows: int = EXPLAINED_ROWS, background_
     return parts[0].unionByName(parts[1])
 
 
-def model_importance(
-    t: Trained, task: str, explained_rows: int = EXPLAINED_ROWS, background_rows: int = BACKGROUND_ROWS, seed: int = 42
-) -> DataFrame:
-    """Global importance of one model as training records it: mean |Shapley value| per
-    transformed feature over the explained sample, ranked largest first."""
-    return explain.ranked_importance(explain_task(t, task, explained_rows, background_rows, seed))
+def model_importance(t: Trained, task: str, background_rows: int = BACKGROUND_ROWS, seed: int = 42) -> DataFrame:
+    """Global importance of one model: mean |Shapley value| per transformed feature over
+    all of its training customers, ranked largest first."""
+    return explain.ranked_importance(explain_task(t, task, None, background_rows, seed))
 
 
 # ---------------------------------------------------------------- request scoring
@@ -241,17 +239,31 @@ def scenario_rescore(scenarios: DataFrame, features: DataFrame, t: Trained, erro
     )
 
 
+def scenario_comparison(rescored: DataFrame) -> DataFrame:
+    """The current and the simulated scores of each scenario as two rows, for charts."""
+
+    def side(name: str, scores: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("scenario"), F.col(f"{scores}_clv").alias("predicted_clv"),
+            (F.col(f"{scores}_churn") * 100).alias("churn_pct"),
+        )
+
+    return rescored.select("scenario_id", "customer_id", F.inline(F.array(side("Current", "baseline"), side("Simulated", "simulated"))))
+
+
 # ---------------------------------------------------------------- briefings
 
 
 def customer_briefing(
-    customers: DataFrame, features: DataFrame, clean: DataFrame, scores: DataFrame, t: Trained,
-    background_rows: int = 50, products: int = 8,
+    customers: DataFrame, features: DataFrame, clean: DataFrame, t: Trained, model_version: Column,
+    background_rows: int = BACKGROUND_ROWS, products: int = 8,
 ) -> DataFrame:
-    """One nested row per requested customer: headline, profile, churn drivers, top products."""
+    """One nested row per requested customer: headline, profile, churn drivers, top products.
+
+    Scores and drivers come from the same models, so they fit together."""
     ids = customers.select(KEY).distinct()
     feats = features.join(ids, KEY, "left_semi")
-    head = scores.select(KEY, "PredictedCLV", "ChurnProbability", "ClusterLabel", "model_version")
+    head = score_features(feats, t, model_version).select(KEY, "PredictedCLV", "ChurnProbability", "ClusterLabel", "model_version")
     inputs = churn_inputs(feats, t)
     contrib = explain_rows(t, "churn", inputs, models.background_sample(t.churn_data, background_rows))
     top = explain.top_features(contrib, TOP_DRIVERS)
@@ -332,24 +344,12 @@ def scenario_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_briefing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from custlens.plans.scores import latest_scores
-
     t = trained_for(spark, data_dir)
     clean = materialize(_clean(spark, data_dir))
     feats = materialize(customer_features(clean))
-    scores = latest_scores(read_table(spark, data_dir, "scored_customers"))
-    return customer_briefing(feats.select(KEY), feats, clean, scores, t)
+    version = production_version(read_table(spark, data_dir, "model_registry"))
+    return customer_briefing(feats.select(KEY), feats, clean, t, version)
 
 
-def scenario_comparison(rescored: DataFrame) -> DataFrame:
-    """Long comparison rows: Scenario ∈ {Current, Simulated} × (CLV, churn %) per scenario."""
-    return rescored.select(
-        "scenario_id",
-        F.inline(
-            F.array(
-                F.struct(F.lit("Current").alias("Scenario"), F.col("baseline_clv").alias("CLV"),
-                         F.round(F.col("baseline_churn") * 100, 1).alias("ChurnPct"), F.col("baseline_segment").alias("Segment")),
-                F.struct(F.lit("Simulated"), F.col("simulated_clv"), F.round(F.col("simulated_churn") * 100, 1), F.col("simulated_segment")),
-            )
-        ),
-    )
+def scenario_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenario_comparison(scenario_rescore_job(spark, data_dir))

@@ -14,6 +14,8 @@ import json
 import os
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -24,13 +26,14 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, Ran
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.operators.scalars import attach_row
 from custlens.plans import decisions, models, segments
-
 from custlens.plans.features import churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
-from custlens.plans.registry import production_version
+from custlens.plans.registry import production_version, write_registry
+from custlens.plans.reports import table_fingerprint
 from custlens.plans.scores import DEFAULT_SEGMENT
 from custlens.session import materialize, path_exists, work_path
-from custlens.sources.tables import read_table
+from custlens.sources.tables import read_table, table_path
 
 _LOADERS = {
     "LinearRegressionModel": LinearRegressionModel,
@@ -42,6 +45,10 @@ _LOADERS = {
 }
 
 
+CLV_METRICS = ["spearman", "top_decile_lift", "rmse", "mae", "r2", "cv_r2_mean", "cv_r2_std"]
+CHURN_METRICS = ["accuracy", "precision", "recall", "f1", "brier", "roc_auc", "cv_auc_mean", "cv_auc_std"]
+
+
 @dataclass
 class Trained:
     """Everything batch scoring needs, plus the training reports."""
@@ -114,8 +121,8 @@ def training_report(t: Trained) -> DataFrame:
     """Long report: (task, model, metric, value, is_best) for every candidate metric, plus
     the chosen k and the label map as segmentation rows."""
     spark = t.clv_report.sparkSession
-    clv = t.clv_report.unpivot(["model", "is_best"], ["spearman", "top_decile_lift", "rmse", "mae", "r2", "cv_r2_mean", "cv_r2_std"], "metric", "value")
-    churn = t.churn_report.unpivot(["model", "is_best"], ["accuracy", "precision", "recall", "f1", "brier", "roc_auc", "cv_auc_mean", "cv_auc_std"], "metric", "value")
+    clv = t.clv_report.unpivot(["model", "is_best"], CLV_METRICS, "metric", "value")
+    churn = t.churn_report.unpivot(["model", "is_best"], CHURN_METRICS, "metric", "value")
     seg_rows = [("segmentation", "kmeans", "optimal_k", float(t.segmenter.k), True, None)] + [
         ("segmentation", "kmeans", f"cluster_{k}", None, True, name) for k, name in sorted(t.segmenter.labels.items())
     ]
@@ -205,6 +212,35 @@ def churn_importance(t: Trained) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double").withColumn("Feature", pretty_name(F.col("feature")))
 
 
+def registry_records(t: Trained, dataset: DataFrame, at: datetime) -> DataFrame:
+    """One registry row per trained model: version, inputs, metrics and the fingerprint of the data behind it."""
+    if t.clv_report is None or t.churn_report is None:
+        raise ValueError("models without a training report cannot be registered")
+
+    def winner(report: DataFrame, names: list[str]) -> DataFrame:
+        metrics = F.array(*[F.struct(F.lit(n).alias("name"), F.round(n, 6).alias("value")) for n in names])
+        return report.where("is_best").select(F.col("model").alias("algorithm"), metrics.alias("metrics"))
+
+    clusters = F.array(F.struct(F.lit("n_clusters").alias("name"), F.lit(float(t.segmenter.k)).alias("value")))
+    segmenter = dataset.select(F.lit("KMeans").alias("algorithm"), clusters.alias("metrics"))
+    parts = [
+        ("clv_regressor", "clv", models.NUMERIC_FEATURES + ["Country"], winner(t.clv_report, CLV_METRICS)),
+        ("churn_classifier", "churn", models.CHURN_NUMERIC + ["ClusterLabel"], winner(t.churn_report, CHURN_METRICS)),
+        ("rfm_segmenter", "segmentation", segments.RFM, segmenter),
+    ]
+    at = at.astimezone(timezone.utc)
+    rows = [
+        attach_row(chosen, dataset.select(F.col("fingerprint").alias("dataset_version"))).select(
+            F.lit(name).alias("name"), F.lit(at.strftime("v%Y%m%d.%H%M")).alias("version"), "algorithm", F.lit(task).alias("task"),
+            F.lit(at.isoformat(timespec="seconds")).alias("trained_at"), "dataset_version",
+            F.array(*map(F.lit, inputs)).alias("feature_list"), "metrics", F.lit("production").alias("status"),
+            F.lit("best candidate of its training run").alias("notes"),
+        )
+        for name, task, inputs, chosen in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -240,21 +276,26 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_for(spark: SparkSession, data_dir: str, p: models.ModelParams = models.ModelParams()) -> Trained:
-    """Train once per data folder and session; later calls load the saved artefacts."""
-    key = (id(spark), os.path.abspath(data_dir))
+    """Train once per session and state of the data; later calls load the saved artefacts."""
+    return load_trained(spark, trained_dir(spark, data_dir, p))
+
+
+def _files_state(spark: SparkSession, path: str) -> int:
+    """Changes when a file of the table is added, removed or written anew. Reads no contents."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
+def trained_dir(spark: SparkSession, data_dir: str, p: models.ModelParams = models.ModelParams()) -> str:
+    """The folder with the artefacts of `trained_for`."""
+    key = (id(spark), data_dir, _files_state(spark, table_path(data_dir, "invoice_lines")), repr(p))
     if key in _MEMO:
-        return load_trained(spark, _MEMO[key])
+        return _MEMO[key]
     out_dir = work_path(spark, "models", uuid.uuid4().hex)
     t = train_all(_clean(spark, data_dir), p)
     save_trained(spark, t, out_dir)
     _MEMO[key] = out_dir
-    loaded = load_trained(spark, out_dir)
-    return loaded
-
-
-def trained_dir(spark: SparkSession, data_dir: str) -> str:
-    trained_for(spark, data_dir)
-    return _MEMO[(id(spark), os.path.abspath(data_dir))]
+    return out_dir
 
 
 def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +315,17 @@ def score_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(score_features(feats, t, version), "scored_customers")
 
 
+def register_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the trained models in a new registry, and write scores that carry their version."""
+    t = trained_for(spark, data_dir)
+    run = work_path(spark, "registry", uuid.uuid4().hex)
+    write_registry(registry_records(t, table_fingerprint(spark, data_dir), datetime.now(timezone.utc)), os.path.join(run, "models"))
+    registry = spark.read.parquet(os.path.join(run, "models"))
+    scored = score_features(customer_features(_clean(spark, data_dir)), t, production_version(registry))
+    scored.write.parquet(os.path.join(run, "scored_customers"))
+    return registry
+
+
 def segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer of the full history placed on the saved k-means centres and named
     by the saved label map; clusters without a name are Regular Customers."""

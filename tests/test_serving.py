@@ -1,9 +1,16 @@
 """Scoring and what-if requests on small models trained here."""
 
+import datetime as dt
+import itertools
+import math
+import random
+
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from custlens.plans import models, segments, serving, training
+from custlens.operators.shapley import shapley_values
+from custlens.plans import models, registry, segments, serving, training
 from tests.test_models import FAST, _dataset
 
 SCENARIOS = "scenario_id bigint, customer_id bigint, overrides array<struct<feature:string,value:double>>"
@@ -47,3 +54,63 @@ def test_scenarios_are_rescored_or_reported(spark, customers, trained, scratch):
     assert got[3].simulated_clv == got[4].simulated_clv and got[3].simulated_segment == "Regular Customers"
     errors = {r.scenario_id: r.message for r in spark.read.parquet(f"{scratch}/invalid").collect()}
     assert set(errors) == {5, 6} and "recency" in errors[5] and "RecentRevenueShare" in errors[5]
+    pairs = {(r.scenario_id, r.scenario): r for r in serving.scenario_comparison(out).collect()}
+    assert len(pairs) == 8 and pairs[1, "Current"].churn_pct == pairs[1, "Simulated"].churn_pct
+    assert pairs[3, "Simulated"].predicted_clv - pairs[3, "Current"].predicted_clv == pytest.approx(got[3].clv_delta, abs=0.006)
+
+
+def test_shapley_values_of_a_tree_are_close_to_exact_ones(spark):
+    def tree(a):
+        if a[0] > 0:
+            return 3.0 if a[1] > 0 and a[2] > 0 else (1.0 if a[3] > 0 else -1.0)
+        return 2.0 if a[4] > 0 and a[1] <= 0 else 0.0
+
+    def score(rows):
+        a = vector_to_array("features")
+        left = F.when((a[1] > 0) & (a[2] > 0), 3.0).when(a[3] > 0, 1.0).otherwise(-1.0)
+        return rows.withColumn("score", F.when(a[0] > 0, left).when((a[4] > 0) & (a[1] <= 0), 2.0).otherwise(0.0))
+
+    rnd, m = random.Random(5), 5
+    z = [[rnd.gauss(0, 1) for _ in range(m)] for _ in range(60)]
+    x = {1: [1.0] * m, 2: [-1.0] * m, 3: [1.0, -1.0, 1.0, -1.0, 1.0]}
+    found = shapley_values(
+        spark.createDataFrame(list(x.items()), "CustomerID bigint, x array<double>"),
+        spark.createDataFrame([(v,) for v in z], "z array<double>"), score, m,
+    )
+    got = {(r.CustomerID, r.j): r.phi for r in found.collect()}
+
+    def mean_score(row, known):
+        return sum(tree([row[i] if i in known else v[i] for i in range(m)]) for v in z) / len(z)
+
+    for key, row in x.items():
+        exact = []
+        for j in range(m):
+            others = [i for i in range(m) if i != j]
+            exact.append(sum(
+                (mean_score(row, {*s, j}) - mean_score(row, set(s))) / (m * math.comb(m - 1, n))
+                for n in range(m) for s in itertools.combinations(others, n)
+            ))
+        assert [got[key, j] for j in range(m)] == pytest.approx(exact, abs=0.1 * max(map(abs, exact)))
+        assert sum(got[key, j] for j in range(m)) == pytest.approx(tree(row) - mean_score(row, set()))
+
+
+def test_registered_models_give_scores_their_version(spark, customers, trained, scratch):
+    data = spark.createDataFrame([(7, "abc")], "row_count bigint, fingerprint string")
+    at = dt.datetime(2024, 3, 5, 1, 30, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    with pytest.raises(ValueError):
+        training.registry_records(trained, data, at)
+
+    def report(names, best):
+        return spark.createDataFrame([("a", best == "a", *[0.1234567] * len(names)), ("b", best == "b", *[0.5] * len(names))],
+                                     "model string, is_best boolean, " + ", ".join(f"{n} double" for n in names))
+
+    full = training.Trained(trained.segmenter, trained.clv, trained.churn, trained.threshold,
+                            report(training.CLV_METRICS, "a"), report(training.CHURN_METRICS, "b"))
+    registry.write_registry(training.registry_records(full, data, at), f"{scratch}/registry")
+    stored = spark.read.parquet(f"{scratch}/registry")
+    rows = {r.task: r for r in stored.collect()}
+    assert {r.version for r in rows.values()} == {"v20240304.2330"} and {r.dataset_version for r in rows.values()} == {"abc"}
+    assert (rows["clv"].algorithm, rows["churn"].algorithm, rows["segmentation"].algorithm) == ("a", "b", "KMeans")
+    assert rows["clv"].metrics[0] == ("spearman", 0.123457) and rows["segmentation"].metrics == [("n_clusters", 2.0)]
+    scored = training.score_features(customers.drop("FutureRevenue"), full, registry.production_version(stored))
+    assert {r.model_version for r in scored.collect()} == {"v20240304.2330"}
