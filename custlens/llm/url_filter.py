@@ -1,6 +1,6 @@
 """URL filtering by host and path rules, found through each rule's rarest literal token.
 
-A URL is cut into the labels of its host and the segments of its path. Each rule waits
+A URL is cut at the dots and slashes of its host and path. Each rule waits
 under the one of its own tokens that the fewest URLs hold, so most URLs fetch no rule at
 all, and only the fetched ones run their regular expression. The index is one array that
 every task holds; URLs are judged row by row without a shuffle.
@@ -18,6 +18,7 @@ from custlens.operators.scalars import attach_row
 from custlens.sources.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_CUTS = "[./]"  # what stands between the tokens of URLs and rules
 MAX_RULES = 1_000_000  # bounds the index that each task holds
 
 
@@ -40,7 +41,7 @@ class Rule:
     @property
     def tokens(self) -> list[str]:
         """The pattern's literal tokens that stand whole in every fitting URL ('' stands in all)."""
-        whole = self.path.split("/")[1:-1]  # the last segment may be only a beginning
+        whole = re.split(_CUTS, self.path)[1:-1]  # the last token may be only a beginning
         return sorted({t for t in [*self.host.split("."), *whole] if t}) or [""]
 
 
@@ -117,7 +118,7 @@ def judge_urls(df: DataFrame, rules: list[Rule], url: str = "url", default: str
     host, path = host_and_path(F.col(url))
     df = df.withColumns({"host": host, "path": path})
     target = F.concat("host", "path")
-    tokens = F.array_distinct(F.concat(F.split(target, "[./]"), F.array(F.lit(""))))
+    tokens = F.array_distinct(F.concat(F.split(target, _CUTS), F.array(F.lit(""))))
     if not rules:
         return df.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     slots = 1 << len(rules).bit_length()

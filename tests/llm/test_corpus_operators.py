@@ -57,6 +57,13 @@ def test_url_verdicts(spark, small):
     assert got["http://notnet.example/x"][2] is None and got[urls[5]][2] == "example.net/en/" and got[urls[6]][2] == "org/fr/"
 
 
+def test_url_rules_with_dots_in_the_path(spark):
+    rules = [url_filter.Rule("block", "example.com", "/v1.0/"), url_filter.Rule("block", "example.org", "/a.b/c.d")]
+    urls = {"http://example.com/v1.0/x": "block", "http://example.com/v1/0/x": "allow", "http://example.org/a.b/c.data": "block"}
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    assert {r.url: r.verdict for r in got.collect()} == urls
+
+
 def _bag(text):
     w = text.lower().split()
     return Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1 if w else 0)))
