@@ -152,6 +152,20 @@ def test_licenses_are_found_in_place(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in sorted(got)] == [(1, "Apache-2.0", 120), (4, "Apache-2.0", 0)]
 
 
+def test_common_licenses_are_told_apart(spark):
+    gnu = "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify " + gnu.format("General Public License", 3),
+        "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify " + gnu.format("Lesser General Public License", 2.1),
+        "CC-BY-SA-4.0": "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    for name in ("GPL-2.0-only", "GPL-3.0-only", "AGPL-3.0-only", "MPL-2.0", "ISC", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC0-1.0"):
+        texts[name] = licenses.TEMPLATES[name][-1]  # the full text, which quotes notices and resembles other licenses
+    rows = [(i, _text(i, 50) + " " + t + " " + _text(i + 100)) for i, t in enumerate(texts.values())]
+    got = licenses.find_licenses(_docs(spark, rows), licenses.TEMPLATES).collect()
+    assert [(r.doc_id, r.license, r.first_word) for r in sorted(got)] == [(i, name, 50) for i, name in enumerate(texts)]
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
