@@ -1,9 +1,10 @@
 """License scan: MinHash over overlapping text windows finds templates, exact containment confirms them.
 
 For a template of n shingles, texts are cut into blocks of n and every two neighbouring
-blocks form a window, so each passage of that length lies whole in one. Where a window holds
-at least `containment` of the template, the two are alike to c / (3 - c) or more. With one
-row per band, BANDS bands then miss each other with a probability below 1 in 10,000.
+blocks form a window. Inserted words may stretch a passage to 2n shingles. It then lies in
+three blocks at most, so one window has half of what it holds of the template, h, or more,
+and the two are alike to h / (3 - h). With one row per band, BANDS bands then miss each other
+with a probability below 1 in 10,000. Containment is checked one block beyond the window.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from custlens.llm import words
 from custlens.sources.tables import read_table
 
 CONTAINMENT = 0.8
-BANDS = math.ceil(math.log(1e-4) / math.log(1 - CONTAINMENT / (3 - CONTAINMENT)))
+_HALF = CONTAINMENT / 2
+BANDS = math.ceil(math.log(1e-4) / math.log(1 - _HALF / (3 - _HALF)))
 _TOP = np.uint64(44)  # the upper 20 bits of a hash tell quickly that most shingles give no MinHash value
 
 _GNU = {
@@ -195,15 +197,27 @@ def _passages(at: np.ndarray, hashes: list[int], times: dict[int, int], reach: i
         yield value[1], left, right + 1
 
 
-def _licenses(hashes: np.ndarray, begin: int, windows: dict[int, set[tuple[int, int]]], known: _Templates) -> list[tuple[int, str, float]]:
-    """(first word, license, containment) in one text that begins at `begin`.
+def _widened(windows: set[tuple[int, int]], size: int, begin: int, end: int) -> list[list[int]]:
+    """The windows with one more block on each side, within a text from begin to end; overlapping ones are joined."""
+    out: list[list[int]] = []
+    for first, last in sorted(windows):
+        first, last = max(first - size, begin), min(last + size, end)
+        if out and first <= out[-1][1]:
+            out[-1][1] = max(last, out[-1][1])
+        else:
+            out.append([first, last])
+    return out
+
+
+def _licenses(hashes: np.ndarray, begin: int, stop: int, windows: dict[int, set[tuple[int, int]]], known: _Templates) -> list[tuple[int, str, float]]:
+    """(first word, license, containment) in one text, whose shingles go from begin to stop.
 
     Licenses quote each other, so every shingle of the text counts for one template only:
     that of which the most stands there.
     """
     hits = set()
     for i, spans in windows.items():
-        for start, end in spans:
+        for start, end in _widened(spans, known.sizes[i], begin, stop):
             at = start + np.flatnonzero(np.isin(hashes[start:end], known.shingles[i]))
             for covered, first, last in _passages(at, hashes[at].tolist(), known.times[i], 2 * known.sizes[i]):
                 share = len(np.unique(hashes[at[first:last]])) / len(known.shingles[i])
@@ -221,7 +235,8 @@ def _licenses(hashes: np.ndarray, begin: int, windows: dict[int, set[tuple[int,
 def find_licenses(df: DataFrame, templates: dict[str, list[str]], id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, license, first_word, containment): each place where a text holds most of a template.
 
-    Words are compared in lower case and without punctuation; first_word counts from 0. Where
+    Words are compared in lower case and without punctuation; first_word counts from 0. Words
+    may be inserted, up to the template's own length. Where
     templates overlap in a text, only the one of which the most stands there has a row. Texts
     without a license, null and empty ones have no row. Every task holds the templates, so
     they should be thousands at most.
@@ -233,7 +248,7 @@ def find_licenses(df: DataFrame, templates: dict[str, list[str]], id_col: str =
             hashes, owner = words.shingle_hashes(_plain(batch.column(text)))
             bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             found = sorted(_retrieved(hashes, bounds, known).items())
-            rows = [(doc, *hit) for doc, windows in found for hit in _licenses(hashes, int(bounds[doc]), windows, known)]
+            rows = [(doc, *hit) for doc, windows in found for hit in _licenses(hashes, int(bounds[doc]), int(bounds[doc + 1]), windows, known)]
             docs, at, names, shares = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(id_col).take(pa.array(docs, pa.int64())), pa.array(names, pa.string()), pa.array(at, pa.int64()), pa.array(shares, pa.float64())],

@@ -152,6 +152,13 @@ def test_licenses_are_found_in_place(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in sorted(got)] == [(1, "Apache-2.0", 120), (4, "Apache-2.0", 0)]
 
 
+def test_stretched_notices_are_found_at_every_offset(spark):
+    grant = next(t for t in licenses.TEMPLATES["MIT"] if t.startswith("Permission")).split()
+    grant = " ".join(grant[:14] + _text(0, 10).split() + grant[14:])
+    got = licenses.find_licenses(_docs(spark, [(i, _text(1, 30 + i) + " " + grant + " " + _text(2)) for i in range(30)]), licenses.TEMPLATES).collect()
+    assert [(r.doc_id, r.license, r.first_word) for r in sorted(got)] == [(i, "MIT", 30 + i) for i in range(30)]
+
+
 def test_common_licenses_are_told_apart(spark):
     gnu = "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     texts = {
