@@ -75,7 +75,8 @@ def mix_sources(
     """The documents that make up the mix, with `epoch` (from 1); repeated ones come once per epoch.
 
     Tokens are words between white space. budget: tokens in all, by default as many as the
-    input has. A leaf's last epoch ends before the document that would exceed its budget.
+    input has. Documents stay whole: a leaf's last epoch ends before or after the one that crosses
+    its budget, whichever is nearer.
     Null languages and sources are a branch named ''. Rows with the same id and text stay
     together. The leaves, one per domain, language and source, must fit in the driver.
     """
@@ -102,7 +103,7 @@ def mix_sources(
 
 
 def _last_draws(drawn: DataFrame) -> DataFrame:
-    """For each leaf the largest draw up to which its documents fit into the rest of its budget.
+    """For each leaf the largest draw up to which its documents come nearest to the rest of its budget.
 
     Documents fall into parts by their draw. Sums over the parts tell in which one the budget
     ends, and only that part is put in order.
@@ -116,7 +117,8 @@ def _last_draws(drawn: DataFrame) -> DataFrame:
     ends = ends.select(*LEVELS, F.col("e.__part").alias("__part"), F.col("e.before").alias("before"))
     within = rows.join(F.broadcast(ends), [*LEVELS, "__part"]).groupBy(*LEVELS, "__draw", "__rest", "before").agg(F.sum("__tokens").alias("n"))
     running = within.withColumn("end", F.col("before") + F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("__draw")))
-    inside = running.where(F.col("end") <= F.col("__rest")).groupBy(*LEVELS).agg(F.max("__draw").alias("__limit"))
+    nearer = F.col("end") - F.col("__rest") < F.col("__rest") - (F.col("end") - F.col("n"))
+    inside = running.where((F.col("end") <= F.col("__rest")) | nearer).groupBy(*LEVELS).agg(F.max("__draw").alias("__limit"))
     return fits.unionByName(inside).groupBy(*LEVELS).agg(F.max("__limit").alias("__limit"))
 
 

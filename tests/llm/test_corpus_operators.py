@@ -200,6 +200,13 @@ def test_budgets_go_to_siblings_first():
     assert mixing.leaf_budgets(supply, 190, {("b",): 0.1}, 1) == {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 80}
 
 
+def test_mix_ends_nearest_to_the_budget(spark):
+    docs = _docs(spark, [(i, _text(i, 100)) for i in range(3)])
+    docs = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("a").alias("source"))
+    got = {n: mixing.mix_sources(docs, F.lit("web"), {}, budget=n).count() for n in (40, 60, 140, 260, 370)}
+    assert got == {40: 0, 60: 1, 140: 1, 260: 3, 370: 4}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
