@@ -41,8 +41,9 @@ def share_out(budget: float, limits: dict[str, float], weights: dict[str, float]
 
 
 def leaf_budgets(supply: dict[tuple[str, ...], int], budget: float, weights: dict[tuple[str, ...], float], max_epochs: float) -> dict[tuple[str, ...], int]:
-    """Tokens to take from each leaf of the tree, given the tokens that it holds."""
+    """Tokens to take from each leaf of the tree, given the tokens that it holds. Nothing comes from below a weight of 0."""
     out: dict[tuple[str, ...], int] = {}
+    usable = {leaf for leaf in supply if all(weights.get(leaf[:i], 1.0) > 0 for i in range(1, len(leaf) + 1))}
 
     def descend(path: tuple[str, ...], leaves: dict[tuple[str, ...], int], amount: float) -> None:
         if path in leaves:
@@ -51,7 +52,7 @@ def leaf_budgets(supply: dict[tuple[str, ...], int], budget: float, weights: dic
         below = defaultdict(dict)
         for leaf, tokens in leaves.items():
             below[leaf[len(path)]][leaf] = tokens
-        limits = {k: max_epochs * sum(v.values()) for k, v in below.items()}
+        limits = {k: max_epochs * sum(n for leaf, n in v.items() if leaf in usable) for k, v in below.items()}
         for k, share in share_out(amount, limits, {k: weights.get((*path, k), 1.0) for k in below}).items():
             descend((*path, k), below[k], share)
 

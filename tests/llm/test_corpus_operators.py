@@ -198,6 +198,7 @@ def test_budgets_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     assert mixing.leaf_budgets(supply, 100, {}, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
     assert mixing.leaf_budgets(supply, 190, {("b",): 0.1}, 1) == {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 80}
+    assert mixing.leaf_budgets(supply, 100, {("a", "y"): 0}, 1) == {("a", "x"): 10, ("a", "y"): 0, ("b", "z"): 90}
 
 
 def test_mix_ends_nearest_to_the_budget(spark):
