@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SHINGLE_WORDS = 5
 SLICE_BYTES, SLICE_ROWS = 2 << 20, 1024
@@ -117,3 +119,63 @@ def counted(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     times = np.diff(np.concatenate([first, [len(keys)]]))
     keys = keys[first]
     return keys & _U((1 << 48) - 1), (keys >> _U(48)).astype(np.int64), times
+
+
+def with_fields(df: DataFrame, added: dict[str, str]) -> T.StructType:
+    """The schema of `df` followed by new columns, given as names and types."""
+    return T.StructType([*df.schema.fields, *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in added.items())])
+
+
+def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All integers of the ranges, one range after another, and the number of the range of each."""
+    lengths = (ends - starts).astype(np.int64)
+    source = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(source)) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths), source
+
+
+class ByteRanges:
+    """Hashes of stretches of a byte array; they depend on nothing but the bytes."""
+
+    def __init__(self, data: np.ndarray):
+        up, self._down = _Powers.upto(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, _U)
+        np.cumsum(_BYTES[data] * up[: len(data)], out=self._sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
+class Spaced:
+    """All words of a batch of texts side by side, each followed by one byte: a space, or a line feed where its piece ends.
+
+    `table` gives the byte that stands for each input byte: a line feed where a piece ends, a
+    space between words, and any other within a word. Word i is data[starts[i]:ends[i]]; the
+    words of text j are those from bounds[j] to bounds[j + 1] - 1. `origins` has the place
+    of each word in the bytes of the texts.
+    """
+
+    def __init__(self, texts: pa.Array, table: np.ndarray):
+        data, offsets = byte_view(texts)
+        data = table[data]
+        inside = (data != 32) & (data != 10)
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        edges = offsets[:-1][offsets[:-1] < len(data)]
+        first[edges] = inside[edges]
+        kept = np.flatnonzero(inside)
+        self.origins = np.flatnonzero(first)
+        self.bounds = np.searchsorted(self.origins, offsets)
+        n = len(self.origins)
+        before = np.searchsorted(kept, self.origins)  # bytes of words before each word
+        self.lengths = np.diff(np.append(before, len(kept)))
+        self.starts = before + np.arange(n)
+        self.ends = self.starts + self.lengths
+        breaks = np.append(np.flatnonzero(data == 10), len(data))
+        following = np.append(self.origins[1:], len(data))
+        final = breaks[np.searchsorted(breaks, self.origins)] < following
+        last = self.bounds[1:][np.diff(self.bounds) > 0] - 1
+        final[last] = True
+        self.data = np.empty(len(kept) + n, np.uint8)
+        self.data[np.arange(len(kept)) + np.repeat(np.arange(n), self.lengths)] = data[kept]
+        self.data[self.ends] = np.where(final, 10, 32)
+        self.final = final
