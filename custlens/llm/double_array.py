@@ -80,6 +80,18 @@ class DoubleArray:
             state = after if self.check[after] == state else 0
         return state
 
+    def spell(self, states: np.ndarray) -> list[bytes]:
+        """The string that leads to each state."""
+        symbols, state = [], states.astype(np.int64)
+        while (state > _ROOT).any():
+            before = self.check[state].astype(np.int64)
+            symbols.append(np.where(state > _ROOT, state - self.base[before], -1))
+            state = np.where(state > _ROOT, before, _ROOT)
+        if not symbols:
+            return [b""] * len(states)
+        rows = np.stack(symbols[::-1], axis=1)
+        return [row[row >= 0].astype(np.uint8).tobytes() for row in rows]
+
     def match(self, data: np.ndarray, starts: np.ndarray, states: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The accepting state of each position, 0 for none: from the given state on, a key ends before a byte marked in `stops`.
 
