@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import format_ts, month_start
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
 from custlens.plans.features import customer_features
+from custlens.sources.by_customer import read_by_customer, read_stored, write_by_customer
 from custlens.sources.tables import invoice_lines
-from custlens.session import path_exists
 
 TOP_PRODUCTS = 200
 TOP_PRODUCTS_PER_CUSTOMER = 15
@@ -31,13 +31,10 @@ AGGREGATE_TABLES = [
     "customer_products",
     "kpis",
 ]
+BY_CUSTOMER = {"customer_monthly", "customer_products"}
 DEFAULT_CUSTOMER = 90017
 
 
-class MissingAggregateError(FileNotFoundError):
-    """Raised when an aggregate table is read before it was built; names the table."""
-
-
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy(month_start(F.col("InvoiceDate")).alias("InvoiceMonth"))
@@ -166,9 +163,11 @@ def build_analytics_store(clean: DataFrame, out_dir: str) -> DataFrame:
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        if name in ("customer_monthly", "customer_products"):
-            df = by_customer(df)
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        path = os.path.join(out_dir, name)
+        if name in BY_CUSTOMER:
+            write_by_customer(df, path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
     # The six writes are independent jobs over the same staged table; submitting them
     # together lets the scheduler fill idle executors while small jobs finish.
@@ -177,22 +176,11 @@ def build_analytics_store(clean: DataFrame, out_dir: str) -> DataFrame:
     return read_aggregate(clean.sparkSession, out_dir, "kpis")
 
 
-def by_customer(df: DataFrame) -> DataFrame:
-    """Range-partition and sort a customer-grain table by CustomerID before writing, so
-    a lookup of one customer reads only the files and row groups whose min/max
-    statistics contain it. Rows per customer are bounded (months, top 15), so the
-    ranges stay balanced."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, "CustomerID").sortWithinPartitions("CustomerID")
-
-
 def read_aggregate(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
     if name not in AGGREGATE_TABLES:
-        raise MissingAggregateError(f"Unknown aggregate table '{name}'")
-    if not path_exists(spark, path):
-        raise MissingAggregateError(f"Aggregate table '{name}' is missing under {out_dir}; build the analytics store first")
-    return spark.read.parquet(path)
+        raise ValueError(f"Unknown aggregate table '{name}'")
+    return read_by_customer(spark, path) if name in BY_CUSTOMER else read_stored(spark, path)
 
 
 # ---------------------------------------------------------------- oracle SQL
@@ -300,9 +288,7 @@ def top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from custlens.plans.cleaning import staged_clean
-
-    return customer_ids(customer_features(staged_clean(spark, data_dir)))
+    return customer_ids(_clean(spark, data_dir).select("CustomerID").distinct())
 
 
 def analytics_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import plus_days, whole_days
 from custlens.plans.cleaning import CLEAN_CTE, clean_transactions
+from custlens.sources.by_customer import read_by_customer, write_by_customer
 from custlens.sources.tables import invoice_lines
 from custlens.operators.scalars import attach_row
-from custlens.session import path_exists
 
 FEATURE_COLUMNS = [
     "CustomerID",
@@ -72,33 +72,33 @@ def default_snapshot(clean: DataFrame) -> Column:
     return plus_days(latest_date(clean), 1)
 
 
-def _country_mode(clean: DataFrame) -> DataFrame:
-    """Most frequent Country per customer; ties go to the smallest string.
+def country_counts(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("CustomerID", "Country").agg(F.count(F.lit(1)).alias("n"))
 
-    Both steps are algebraic aggregates (count, min of a struct), so a hot
-    customer is pre-aggregated on every mapper before the shuffle.
-    """
-    counts = clean.groupBy("CustomerID", "Country").agg(F.count(F.lit(1)).alias("n"))
+
+def _country_mode(counts: DataFrame) -> DataFrame:
+    """Most frequent Country per customer; ties go to the smallest string."""
     best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("Country").alias("c")))
     return counts.groupBy("CustomerID").agg(best.alias("m")).select("CustomerID", F.col("m.c").alias("Country"))
 
 
-def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
-    """The 14-column feature table, one row per customer of `clean`.
+def purchase_history(lines: DataFrame, products: DataFrame, countries: DataFrame, recent_start: Column | None = None) -> DataFrame:
+    """What the features of each customer are made of, whatever the snapshot.
 
-    `snapshot` defaults to the frame's latest InvoiceDate + 1 day, so history
-    frames get a history snapshot and full frames a full one.
+    `lines` may be invoice lines or their sums by customer, invoice and date; `products` has
+    the customers' StockCodes and `countries` their line counts. With `recent_start`, the
+    revenue since then is added as `recent`.
     """
-    s = default_snapshot(clean) if snapshot is None else snapshot
-    recent_start = plus_days(s, -RECENT_WINDOW_DAYS)
-    lines = clean.select("CustomerID", "Invoice", "InvoiceDate", "Quantity", "TotalAmount")
-
+    recent = {} if recent_start is None else {
+        "recent": F.sum(F.when(F.col("InvoiceDate") >= recent_start, F.col("TotalAmount")).otherwise(F.lit(0.0)))
+    }
+    again = [F.sum(c).alias(c) for c in recent]
     invoices = lines.groupBy("CustomerID", "Invoice").agg(
         F.max("InvoiceDate").alias("inv_date"),
         F.min("InvoiceDate").alias("first_line"),
         F.sum("TotalAmount").alias("amount"),
         F.sum("Quantity").alias("items"),
-        F.sum(F.when(F.col("InvoiceDate") >= recent_start, F.col("TotalAmount")).otherwise(F.lit(0.0))).alias("recent"),
+        *[total.alias(c) for c, total in recent.items()],
     )
     days = invoices.groupBy("CustomerID", F.to_date("inv_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_inv"),
@@ -107,7 +107,7 @@ def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataF
         F.min("first_line").alias("first_line"),
         F.sum("amount").alias("amount"),
         F.sum("items").alias("items"),
-        F.sum("recent").alias("recent"),
+        *again,
     )
     by_day = Window.partitionBy("CustomerID").orderBy("day")
     gaps = days.withColumn("gap", whole_days(F.lag("day_last").over(by_day), F.col("day_first")))
@@ -115,22 +115,24 @@ def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataF
         F.sum("n_inv").alias("Frequency"),
         F.sum("amount").alias("Monetary"),
         F.sum("items").alias("items"),
-        F.sum("recent").alias("recent"),
         F.min("first_line").alias("FirstPurchaseDate"),
         F.max("day_last").alias("LastPurchaseDate"),
         F.sum(F.coalesce(F.col("gap"), F.lit(0.0))).alias("gap_sum"),
+        *again,
     )
-    products = clean.groupBy("CustomerID").agg(F.count_distinct("StockCode").alias("DistinctProducts"))
-    country = _country_mode(clean)
+    distinct = products.groupBy("CustomerID").agg(F.count_distinct("StockCode").alias("DistinctProducts"))
+    return base.join(distinct, "CustomerID").join(_country_mode(countries), "CustomerID")
 
+
+def features_at(history: DataFrame, snapshot: Column) -> DataFrame:
+    """The 14 feature columns at a snapshot, from `purchase_history` with its `recent` column: a projection."""
     first, last = F.col("FirstPurchaseDate"), F.col("LastPurchaseDate")
     freq = F.col("Frequency")
-    tenure = whole_days(first, s)
-    joined = base.join(products, "CustomerID").join(country, "CustomerID")
-    return joined.select(
+    tenure = whole_days(first, snapshot)
+    return history.select(
         "CustomerID",
         "Country",
-        whole_days(last, s).alias("Recency"),
+        whole_days(last, snapshot).alias("Recency"),
         freq.cast("bigint").alias("Frequency"),
         F.col("Monetary"),
         (F.col("Monetary") / freq).alias("AverageBasketSize"),
@@ -145,6 +147,17 @@ def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataF
     )
 
 
+def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
+    """The 14-column feature table, one row per customer of `clean`.
+
+    `snapshot` defaults to the frame's latest InvoiceDate + 1 day, so history
+    frames get a history snapshot and full frames a full one.
+    """
+    s = default_snapshot(clean) if snapshot is None else snapshot
+    history = purchase_history(clean, clean, country_counts(clean), plus_days(s, -RECENT_WINDOW_DAYS))
+    return features_at(history, s)
+
+
 def rfm_at_snapshot(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """Recency (whole days to S), Frequency (distinct invoices), Monetary per customer.
 
@@ -243,19 +256,15 @@ def build_feature_store(raw: DataFrame, out_dir: str) -> DataFrame:
         clean = clean.repartition(spark.sparkContext.defaultParallelism)
     clean.write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    from custlens.plans.aggregates import by_customer
-
-    by_customer(customer_features(clean)).write.mode("overwrite").parquet(features_path)
-    features = spark.read.parquet(features_path)
+    write_by_customer(customer_features(clean), features_path)
+    features = read_by_customer(spark, features_path)
     feature_store_meta(clean, features).write.mode("overwrite").parquet(meta_path)
     return features
 
 
 def read_feature_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/features"
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"Feature table not found at {path}; build it with build_feature_store first")
-    return spark.read.parquet(path)
+    """The feature table written by `build_feature_store`."""
+    return read_by_customer(spark, f"{out_dir}/features")
 
 
 # ---------------------------------------------------------------- oracle SQL
