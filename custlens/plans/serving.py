@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,25 +36,10 @@ TOP_DRIVERS = 3
 # ---------------------------------------------------------------- explanation scores
 
 
-def clv_explain_score(t: Trained) -> callable:
-    """Score used for CLV explanations: log-revenue for log-target models, the spend stage
-    only for the two-stage model, the raw prediction for the linear model."""
-    reg = t.clv.models["reg"]
-
-    def score(rows: DataFrame) -> DataFrame:
-        return reg.transform(rows).withColumnRenamed("prediction", "score")
-
-    return score
-
-
-def churn_explain_score(t: Trained) -> callable:
-    model = t.churn.model
-
-    def score(rows: DataFrame) -> DataFrame:
-        out = model.transform(rows)
-        return out.withColumn("score", vector_to_array("probability")[1])
-
-    return score
+def explained_model(t: Trained, task: str):
+    """The model whose score is explained: log-revenue for log-target CLV models (of the two-stage
+    model the spend stage), revenue for the linear one, and the churn probability."""
+    return t.clv.models["reg"] if task == "clv" else t.churn.model
 
 
 def _names_table(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -63,14 +47,13 @@ def _names_table(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def explain_rows(
-    t: Trained, task: str, explained: DataFrame, background: DataFrame, orderings: int = 2, seed: int = 42
+    t: Trained, task: str, explained: DataFrame, background: DataFrame, orderings: int = 2, seed: int = 42, leave_out: bool = False
 ) -> DataFrame:
     """(CustomerID, Feature, Contribution) for raw feature rows, in the model's transformed space."""
     design = t.clv.design if task == "clv" else t.churn.design
-    score = clv_explain_score(t) if task == "clv" else churn_explain_score(t)
     x = explained.select(KEY, design.array().alias("x"))
-    z = background.select(design.array().alias("z"))
-    phi = shapley_values(x, z, score, len(design.feature_names()), orderings, seed)
+    z = background.select(KEY, design.array().alias("z"))
+    phi = shapley_values(x, z, explained_model(t, task), orderings, seed, leave_out=leave_out)
     names = _names_table(explained.sparkSession, design.feature_names())
     return phi.join(F.broadcast(names), "j").select(KEY, "Feature", F.col("phi").alias("Contribution"))
 
@@ -181,6 +164,39 @@ def audit_rows(scored_requests: DataFrame, latency_ms: Column | None = None) ->
     )
 
 
+def explain_requests(requests: DataFrame, features: DataFrame, t: Trained) -> DataFrame:
+    """CLV and churn of every valid request that asks for explanations: two rows per request.
+
+    Each has the prediction, a sentence, one line per top driver, and the drivers. Customers
+    are explained once, however often they are requested, and against other customers only.
+    """
+    ok = request_triage(requests, features).where((F.col("status") == "ok") & F.col("include_explanations"))
+    wanted = ok.select(F.col("customer_id").alias(KEY)).distinct()
+    rows = materialize(churn_inputs(features.join(wanted, KEY, "left_semi"), t))
+    predictions = t.churn.with_scores(rows)
+    parts = []
+    for task, data, value, wording in (
+        ("clv", t.clv_data, "PredictedCLV", explain.clv_explanation_text),
+        ("churn", t.churn_data, "probability", explain.churn_explanation_text),
+    ):
+        contributions = explain_rows(t, task, rows, models.background_sample(data, BACKGROUND_ROWS), leave_out=True)
+        top = materialize(explain.top_features(contributions, TOP_DRIVERS))
+        values = predictions.select(KEY, F.col(value).alias("prediction"))
+        sentences = wording(top, values, KEY, "prediction").select(KEY, F.col("explanation").alias("sentence"))
+        driver = F.struct("Feature", "Contribution", "AbsContribution", "Direction").alias("driver")
+        line = explain.explanation_line(F.col("Feature"), F.col("Direction"), F.col("Contribution")).alias("line")
+        drivers = top.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("rank", line, driver))).alias("top"))
+        parts.append(values.join(sentences, KEY).join(drivers, KEY).select(
+            KEY, F.lit(task).alias("task"), "prediction",
+            F.concat(F.array("sentence"), F.transform("top", lambda d: d["line"])).alias("explanations"),
+            F.transform("top", lambda d: d["driver"]).alias("top_features"),
+        ))
+    explained = parts[0].unionByName(parts[1]).withColumnRenamed(KEY, "customer_id")
+    return ok.select("request_id", "customer_id").join(explained, "customer_id").select(
+        "request_id", "customer_id", "task", "prediction", "explanations", "top_features"
+    )
+
+
 # ---------------------------------------------------------------- what-if rescoring
 
 
@@ -336,6 +352,11 @@ def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.drop("requested_at")
 
 
+def explain_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = materialize(customer_features(_clean(spark, data_dir)))
+    return explain_requests(read_table(spark, data_dir, "score_requests"), feats, trained_for(spark, data_dir))
+
+
 def scenario_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_for(spark, data_dir)
     feats = materialize(customer_features(_clean(spark, data_dir)))

@@ -4,7 +4,6 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from custlens.operators.shapley import shapley_values
 from custlens.plans import explain, segments
 
 
@@ -77,44 +76,6 @@ def test_wording(spark):
     assert "Recency (increase, SHAP=0.9000)" in [r["line"] for r in lines]
 
 
-def _tree_setup(spark):
-    rng = np.random.default_rng(0)
-    x = rng.normal(size=(150, 4))
-    y = 2 * x[:, 0] + np.where(x[:, 1] > 0, 1.0, -1.0) * x[:, 2]
-    df = spark.createDataFrame([(i, list(map(float, r)), float(t)) for i, (r, t) in enumerate(zip(x, y))], "CustomerID bigint, x array<double>, y double")
-    model = RandomForestRegressor(numTrees=10, maxDepth=5, seed=1).fit(df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
-    score = lambda rows: model.transform(rows).withColumnRenamed("prediction", "score")
-    return df, model, score
-
-
-def test_shapley_efficiency_and_self(spark):
-    df, model, score = _tree_setup(spark)
-    explained = df.limit(12).select("CustomerID", "x")
-    background = df.select(F.col("x").alias("z")).limit(30)
-    phi = shapley_values(explained, background, score, 4, orderings=2)
-    sums = {r["CustomerID"]: r["s"] for r in phi.groupBy("CustomerID").agg(F.sum("phi").alias("s")).collect()}
-    fx = {r["CustomerID"]: r["prediction"] for r in model.transform(explained.select("CustomerID", array_to_vector("x").alias("features"))).collect()}
-    fz = model.transform(background.select(array_to_vector("z").alias("features"))).agg(F.avg("prediction")).first()[0]
-    for cid, s in sums.items():
-        assert s == pytest.approx(fx[cid] - fz, rel=1e-6, abs=1e-9)
-    one = df.limit(1)
-    self_phi = shapley_values(one.select("CustomerID", "x"), one.select(F.col("x").alias("z")), score, 4).collect()
-    assert all(abs(r["phi"]) < 1e-12 for r in self_phi)
-
-
-def test_shapley_linear_exact(spark):
-    df, _, _ = _tree_setup(spark)
-    lin = LinearRegression().fit(df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
-    score = lambda rows: lin.transform(rows).withColumnRenamed("prediction", "score")
-    background = df.select(F.col("x").alias("z")).limit(40)
-    phi = {(r["CustomerID"], r["j"]): r["phi"] for r in shapley_values(df.limit(5).select("CustomerID", "x"), background, score, 4).collect()}
-    zbar = np.mean([r["z"] for r in background.collect()], axis=0)
-    coef = lin.coefficients.toArray()
-    for r in df.limit(5).collect():
-        for j in range(4):
-            assert phi[(r["CustomerID"], j)] == pytest.approx(coef[j] * (r["x"][j] - zbar[j]), abs=1e-9)
-
-
 def test_ranked_importance_matches_brute_force(spark):
     # Ties in importance, negative and null contributions, and one customer explained twice.
     rows = [

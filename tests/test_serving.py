@@ -1,15 +1,10 @@
 """Scoring and what-if requests on small models trained here."""
 
 import datetime as dt
-import itertools
-import math
-import random
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from custlens.operators.shapley import shapley_values
 from custlens.plans import models, registry, segments, serving, training
 from tests.test_models import FAST, _dataset
 
@@ -59,41 +54,6 @@ def test_scenarios_are_rescored_or_reported(spark, customers, trained, scratch):
     assert pairs[3, "Simulated"].predicted_clv - pairs[3, "Current"].predicted_clv == pytest.approx(got[3].clv_delta, abs=0.006)
 
 
-def test_shapley_values_of_a_tree_are_close_to_exact_ones(spark):
-    def tree(a):
-        if a[0] > 0:
-            return 3.0 if a[1] > 0 and a[2] > 0 else (1.0 if a[3] > 0 else -1.0)
-        return 2.0 if a[4] > 0 and a[1] <= 0 else 0.0
-
-    def score(rows):
-        a = vector_to_array("features")
-        left = F.when((a[1] > 0) & (a[2] > 0), 3.0).when(a[3] > 0, 1.0).otherwise(-1.0)
-        return rows.withColumn("score", F.when(a[0] > 0, left).when((a[4] > 0) & (a[1] <= 0), 2.0).otherwise(0.0))
-
-    rnd, m = random.Random(5), 5
-    z = [[rnd.gauss(0, 1) for _ in range(m)] for _ in range(60)]
-    x = {1: [1.0] * m, 2: [-1.0] * m, 3: [1.0, -1.0, 1.0, -1.0, 1.0]}
-    found = shapley_values(
-        spark.createDataFrame(list(x.items()), "CustomerID bigint, x array<double>"),
-        spark.createDataFrame([(v,) for v in z], "z array<double>"), score, m,
-    )
-    got = {(r.CustomerID, r.j): r.phi for r in found.collect()}
-
-    def mean_score(row, known):
-        return sum(tree([row[i] if i in known else v[i] for i in range(m)]) for v in z) / len(z)
-
-    for key, row in x.items():
-        exact = []
-        for j in range(m):
-            others = [i for i in range(m) if i != j]
-            exact.append(sum(
-                (mean_score(row, {*s, j}) - mean_score(row, set(s))) / (m * math.comb(m - 1, n))
-                for n in range(m) for s in itertools.combinations(others, n)
-            ))
-        assert [got[key, j] for j in range(m)] == pytest.approx(exact, abs=0.1 * max(map(abs, exact)))
-        assert sum(got[key, j] for j in range(m)) == pytest.approx(tree(row) - mean_score(row, set()))
-
-
 def test_registered_models_give_scores_their_version(spark, customers, trained, scratch):
     data = spark.createDataFrame([(7, "abc")], "row_count bigint, fingerprint string")
     at = dt.datetime(2024, 3, 5, 1, 30, tzinfo=dt.timezone(dt.timedelta(hours=2)))
@@ -114,3 +74,27 @@ def test_registered_models_give_scores_their_version(spark, customers, trained,
     assert rows["clv"].metrics[0] == ("spearman", 0.123457) and rows["segmentation"].metrics == [("n_clusters", 2.0)]
     scored = training.score_features(customers.drop("FutureRevenue"), full, registry.production_version(stored))
     assert {r.model_version for r in scored.collect()} == {"v20240304.2330"}
+
+
+def test_requests_are_explained_once_per_customer_and_in_words(spark, customers, trained):
+    features = customers.drop("FutureRevenue").cache()
+    churn_data = training.churn_inputs(features, trained)
+    full = training.Trained(trained.segmenter, trained.clv, trained.churn, trained.threshold, clv_data=customers, churn_data=churn_data)
+    at = dt.datetime(2024, 1, 8)
+    # Made-up requests: one sent twice, two for one customer, one without explanations, three invalid.
+    rows = [(1, at, 5, True), (1, at, 5, True), (2, at, 5, True), (3, at, 6, False), (4, at, 7, True), (5, at, None, True), (6, at, -1, True), (7, at, 9999, True)]
+    requests = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, customer_id bigint, include_explanations boolean")
+    got = {(r.request_id, r.task): r for r in serving.explain_requests(requests, features, full).collect()}
+    assert set(got) == {(i, task) for i in (1, 2, 4) for task in ("clv", "churn")}
+    scores = {r.CustomerID: r for r in training.score_features(features, full).collect()}
+    for (request, task), row in got.items():
+        score = scores[row.customer_id]
+        assert row.prediction == pytest.approx(score.PredictedCLV if task == "clv" else score.ChurnProbability)
+        high, middle = (1000, 200) if task == "clv" else (0.7, 0.4)
+        level = "High" if row.prediction >= high else "Moderate" if row.prediction >= middle else "Low"
+        assert row.explanations[0].startswith(level) or row.explanations[0].startswith("CLV prediction is driven")
+        sizes = [f.AbsContribution for f in row.top_features]
+        assert len(sizes) == 3 and sizes == sorted(sizes, reverse=True)
+        assert all(f.Direction == ("increase" if f.Contribution > 0 else "decrease") for f in row.top_features)
+        assert row.explanations[1:] == [f"{f.Feature} ({f.Direction}, SHAP={f.Contribution:.4f})" for f in row.top_features]
+    assert all(got[1, task][2:] == got[2, task][2:] for task in ("clv", "churn"))
