@@ -1,8 +1,7 @@
 """RFM segmentation: standardise, k-means with seeded restarts, elbow rule, value-based names.
 
-Points are one row per customer with three doubles. k-means runs on MLlib
-(distributed Lloyd iterations with k-means|| initialisation); each restart is a
-full distributed fit over the cached points. Cluster statistics (k ≤ 10 rows)
+Points are one row per customer with three doubles. All numbers of clusters and all
+restarts share each pass over the points (`operators.kmeans`). Cluster statistics (k ≤ 10 rows)
 and the label map are tiny tables that are broadcast.
 """
 
@@ -11,17 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 from custlens.plans.features import RFM_AT_SNAPSHOT_SQL, rfm_at_snapshot
 
+from custlens.operators.kmeans import fit_all
 from custlens.operators.scalars import attach_row
 
 RFM = ["Recency", "Frequency", "Monetary"]
+SCALED = [f"{c}Z" for c in RFM]
 # Segment names, best to worst, for four or more clusters.
 CHAMPIONS, LOYAL, REGULAR, AT_RISK, LOST = (
     "Champions",
@@ -33,7 +32,7 @@ CHAMPIONS, LOYAL, REGULAR, AT_RISK, LOST = (
 # With fewer than four clusters, the first k of these names are used.
 SHORT_NAMES = [CHAMPIONS, LOYAL, AT_RISK]
 DEFAULT_SEED = 42
-DEFAULT_STARTS = 4
+DEFAULT_STARTS = 20
 MIN_K, MAX_K = 2, 10
 
 
@@ -86,10 +85,6 @@ def rfm_scaled(rfm: DataFrame) -> DataFrame:
     return j.select("CustomerID", *[z(c) for c in RFM])
 
 
-def _points(scaled: DataFrame) -> DataFrame:
-    return scaled.select("CustomerID", array_to_vector(F.array("RecencyZ", "FrequencyZ", "MonetaryZ")).alias("features"))
-
-
 def inertia_of(scaled: DataFrame, centers: list[list[float]]) -> Column:
     """Sum over points of the squared distance to the nearest centre (k ≤ 10 literal centres)."""
     dists = [
@@ -100,39 +95,19 @@ def inertia_of(scaled: DataFrame, centers: list[list[float]]) -> Column:
     return F.sum(nearest)
 
 
-def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(points)
-    return model, float(model.summary.trainingCost)
-
-
-def _fit_many(scaled: DataFrame, runs: list[tuple[int, int]], max_iter: int = 100, parallelism: int = 8):
-    """Fit every (k, seed) run concurrently from a driver thread pool over one cached
-    point set; Spark schedules the jobs of all fits side by side."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    points = _points(scaled).cache()
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda r: _fit_one(points, r[0], r[1], max_iter), runs))
-    finally:
-        points.unpersist()
-    return dict(zip(runs, results))
-
-
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = DEFAULT_SEED, starts: int = DEFAULT_STARTS, max_iter: int = 100):
-    """Best of `starts` seeded k-means fits by inertia: (model, inertia)."""
-    fits = _fit_many(scaled, [(k, seed + i) for i in range(starts)], max_iter)
-    return min(fits.values(), key=lambda mi: mi[1])
+    """Best of `starts` seeded k-means fits by inertia: (centres, inertia)."""
+    fits = fit_all(scaled, SCALED, [(k, seed + i) for i in range(starts)], max_iter)
+    return min(fits.values(), key=lambda fit: fit[1])
 
 
 def elbow_inertia(scaled: DataFrame, min_k: int = MIN_K, max_k: int = MAX_K, seed: int = DEFAULT_SEED, starts: int = DEFAULT_STARTS) -> DataFrame:
     """(k, inertia) for k in min_k..max_k (capped at the number of distinct points);
-    inertia is the best of `starts` seeded fits (MLlib's training cost is the sum of
-    squared distances to the nearest final centre)."""
+    inertia, the sum of squared distances to the nearest centre, is the best of `starts` seeded fits."""
     spark = scaled.sparkSession
     distinct = scaled.select("RecencyZ", "FrequencyZ", "MonetaryZ").distinct().count()
     ks = list(range(min_k, min(max_k, distinct) + 1))
-    fits = _fit_many(scaled, [(k, seed + i) for k in ks for i in range(starts)])
+    fits = fit_all(scaled, SCALED, [(k, seed + i) for k in ks for i in range(starts)])
     rows = [(k, min(fits[(k, seed + i)][1] for i in range(starts))) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double")
 
@@ -230,12 +205,12 @@ def fit_segmenter(
     scaled = rfm.select("CustomerID", *scaler.columns()).cache()
     distinct = scaled.select("RecencyZ", "FrequencyZ", "MonetaryZ").distinct().count()
     ks = list(range(min_k, min(max_k, distinct) + 1)) or [1]
-    fits = _fit_many(scaled, [(k, seed + i) for k in ks for i in range(starts)])
+    fits = fit_all(scaled, SCALED, [(k, seed + i) for k in ks for i in range(starts)])
     best = {k: min((fits[(k, seed + i)] for i in range(starts)), key=lambda mi: mi[1]) for k in ks}
     inertia = scaled.sparkSession.createDataFrame([(k, best[k][1]) for k in ks], "k int, inertia double")
     k = choose_k_local({k: best[k][1] for k in ks})
-    model = best[k][0]
-    seg = Segmenter(scaler, [list(map(float, c)) for c in model.clusterCenters()], {}, k)
+    centres = best[k][0]
+    seg = Segmenter(scaler, centres.tolist(), {}, k)
     assigned = assign_clusters(rfm, seg)
     names = label_clusters(cluster_means(assigned)).select("Cluster", "ClusterLabel").collect()
     seg.labels = {int(r["Cluster"]): r["ClusterLabel"] for r in names}

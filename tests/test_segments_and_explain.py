@@ -4,6 +4,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from custlens.operators import kmeans
 from custlens.plans import explain, segments
 
 
@@ -27,13 +28,26 @@ def test_kmeans_inertia_is_recomputable(spark):
     rng = np.random.default_rng(1)
     pts = [(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(rng.normal(size=(120, 3)))]
     scaled = spark.createDataFrame(pts, "CustomerID bigint, RecencyZ double, FrequencyZ double, MonetaryZ double")
-    model, inertia = segments.fit_kmeans(scaled, 3, starts=2)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers, inertia = segments.fit_kmeans(scaled, 3, starts=2)
     assert scaled.agg(segments.inertia_of(scaled, centers)).first()[0] == pytest.approx(inertia, rel=1e-9)
     table = {r["k"]: r["inertia"] for r in segments.elbow_inertia(scaled, 2, 4, starts=2).collect()}
     assert table[2] >= table[3] >= table[4] >= 0
 
 
+def test_all_runs_settle_on_the_whole_table_not_on_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE", 50)
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(c, 0.3, size=(400, 2)) for c in ((0, 0), (5, 0), (0, 7))])
+    df = spark.createDataFrame(x.tolist(), "a double, b double")
+    fits = kmeans.fit_all(df, ["a", "b"], [(k, s) for k in (1, 2, 3) for s in range(5)])
+    for (k, _), (centres, inertia) in fits.items():
+        nearest = ((x[:, None] - centres) ** 2).sum(axis=2)
+        assert len(centres) == k and inertia == pytest.approx(nearest.min(axis=1).sum())
+        assert np.allclose(centres, [x[nearest.argmin(axis=1) == i].mean(axis=0) for i in range(k)])
+    best = min((fits[3, s] for s in range(5)), key=lambda fit: fit[1])
+    assert np.allclose(sorted(best[0].round(0).tolist()), [[0, 0], [0, 7], [5, 0]])
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(80, 3)) * [1, 5, 20]
