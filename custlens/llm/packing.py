@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -27,6 +28,7 @@ from custlens.sources.tables import read_table
 
 WINDOW = 2048
 END = 1  # closes each document
+LONG_GAP = 60_000
 VOCABULARY = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,6 +51,20 @@ def _encoder(vocabulary: str):
     return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _slow_encoder(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
+def _token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text. The fast encoder fails at about a million white spaces in a row; such texts take the slow one."""
+    if len(text) >= LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+        return _slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+    return _encoder(vocabulary).encode(text, allowed_special="all")
+
+
 def token_pieces(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text", window: int = WINDOW, keep_ids: bool = True) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens[, ids]): full windows and a remainder of each document.
 
@@ -56,11 +72,10 @@ def token_pieces(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text: s
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
         for batch in words.slices(batches, text):
             starts, lengths, sums, totals, owner, kept = [], [], [], [], [], []
             for i, value in enumerate(batch.column(text).to_pylist()):
-                ids = np.array([*encoder.encode(value or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*_token_ids(value or "", vocabulary), END], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     starts.append(start)

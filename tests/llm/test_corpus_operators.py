@@ -212,7 +212,7 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
-    rows = [(i, t) for i, (_, t) in enumerate([*ODD, (0, "a<|endoftext|>b  \n c"), *[(0, _text(i, 40 * i)) for i in range(30)]])]
+    rows = [(i, t) for i, (_, t) in enumerate([*ODD, (0, "a<|endoftext|>b  \n c"), (0, "a" + " " * 2_000_000 + "b"), (0, "\n" * 2_000_000), *[(0, _text(i, 40 * i)) for i in range(30)]])]
     pieces = packing.pack_documents(_docs(spark, rows)).collect()
     for i, text in rows:
         ids = [x for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start) for x in p.ids]
