@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from custlens.plans.cleaning import (
@@ -13,24 +15,47 @@ from tests.conftest import RAW_SCHEMA
 from tests.oracle import assert_matches
 
 
-def test_cleaning_rules(spark):
-    rows = [
-        ("A10", "85A", "TIN LAMP", "3", "2021-05-11 08:30:00", "4.0", "2001.0", "Norway"),
-        ("A11", "86", "GUEST ORDER", "7", "2021-05-11 09:00:00", "1.25", None, "Norway"),
-        ("A12", "87", "SENT BACK", "-2", "2021-05-12 12:00:00", "6.5", "2002.0", "Italy"),
-        ("A13", "88", "GIFT", "5", "2021-05-12 13:00:00", "0", "2003.0", "Italy"),
-        ("A14", "89", "UNDATED", "2", "yesterday", "3.0", "2004.0", "Spain"),
-        ("A15", "90", None, "2", "2021-05-14 17:45:00", "7.5", "2005", "Spain"),
-        ("A7", "7", "Impossible", "1", "2022-02-30 10:15:00", "1.0", "1006.0", None),
-        ("A8", "8", "Other format", "1", "31/12/2022 09:00", "1.0", "1007.0", None),
-        ("A9", "9", "Typo qty", "1O", "2010-03-06 10:00:00", "1.0", "1008.0", None),
-        ("A16", "10", "Spaces", " 4 ", "2010-03-07 10:00:00", " 2.5", "1009.0 ", None),
-    ]
-    out = {r["Invoice"]: r for r in clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
-    assert set(out) == {"A10", "A15", "A16"}
-    assert out["A10"]["TotalAmount"] == 12.0 and out["A10"]["CustomerID"] == 2001
-    assert out["A15"]["Description"] == "Unknown" and out["A15"]["CustomerID"] == 2005
-    assert out["A16"]["Country"] == "Unknown" and out["A16"]["TotalAmount"] == 10.0
+#: Values of one field that keep a line, with what they become, and values that drop it.
+KEPT = {
+    "quantity": {"12": 12.0, " 3 ": 3.0, "1.5": 1.5, "+2": 2.0},
+    "price": {"0.125": 0.125, " 9": 9.0, ".5": 0.5},
+    "invoice_date": {"2023-02-28 23:59:59": dt.datetime(2023, 2, 28, 23, 59, 59)},
+    "customer_id": {"17.0": 17, "17": 17, " 18.0 ": 18},
+    "description": {None: "Unknown", "": ""},
+    "country": {None: "Unknown"},
+}
+DROPPED = {
+    "quantity": [None, "", "0", "-4", "1O", "two", "N/A"],
+    "price": [None, "", "0", "-0.01", "free"],
+    "invoice_date": [None, "", "2023-02-29 10:00:00", "28/02/2023 10:00", "2023-02-28", "soon"],
+    "customer_id": [None, "", "guest"],
+}
+
+
+def test_each_rule_alone_and_in_pairs(spark):
+    plain = dict(invoice="?", stock_code="C9", description="Kettle", quantity="2", invoice_date="2023-01-01 08:00:00", price="4", customer_id="5.0", country="Peru")
+    lines, expected = [], {}
+
+    def add(changes, kept=None):
+        name = f"L{len(lines)}"
+        lines.append(tuple((plain | changes | {"invoice": name}).values()))
+        if kept is not None:
+            expected[name] = kept
+
+    output = dict(quantity="Quantity", price="Price", invoice_date="InvoiceDate", customer_id="CustomerID", description="Description", country="Country")
+    for field, values in KEPT.items():
+        for value, typed in values.items():
+            add({field: value}, {output[field]: typed})
+    for field, values in DROPPED.items():
+        for value in values:
+            add({field: value})
+            other = next(f for f in DROPPED if f != field)
+            add({field: value, other: DROPPED[other][-1]})
+    found = {r.Invoice: r for r in clean_transactions(spark.createDataFrame(lines, RAW_SCHEMA)).collect()}
+    assert set(found) == set(expected)
+    for name, typed in expected.items():
+        assert {c: found[name][c] for c in typed} == typed
+        assert found[name].TotalAmount == found[name].Quantity * found[name].Price
 
 
 def test_missing_columns_named(spark):

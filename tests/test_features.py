@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,15 +25,26 @@ def test_rfm_and_basket(spark):
     assert f[21]["Recency"] == 1.0 and f[22]["Recency"] == 115.0
 
 
-def test_behavioural_features(spark):
+def test_features_match_their_definitions_on_an_unsorted_history(spark):
+    """Several invoices on one day, invoices of several lines and quiet years, in no order."""
+    rng = random.Random(12)
     rows = [
-        (31, "K1", "2016-04-02", 40.0, "P"), (31, "K2", "2016-04-08", 10.0, "Q"), (31, "K3", "2016-04-24", 30.0, "P"),
-        (32, "K4", "2016-04-20", 5.0, "R"),
+        (rng.choice([40, 41, 42]), f"N{i % 30}", f"{2018 + i % 30 % 4}-{1 + i % 30 % 6:02d}-11 {i % 30 % 24:02d}:30", 5.0 * rng.randrange(1, 9), f"P{rng.randrange(6)}", rng.randrange(1, 4))
+        for i in range(90)
     ]
-    f = {r["CustomerID"]: r for r in FE.customer_features(clean_frame(spark, rows)).collect()}
-    assert (f[31]["Tenure"], f[31]["AvgInterPurchaseDays"], f[31]["DistinctProducts"]) == (23, 11, 2)
-    assert (f[32]["Tenure"], f[32]["AvgInterPurchaseDays"], f[32]["DistinctProducts"]) == (5, 5, 1)
-    assert f[31]["RecentRevenueShare"] == f[32]["RecentRevenueShare"] == 1.0
+    found = {r.CustomerID: r for r in FE.customer_features(clean_frame(spark, rows)).collect()}
+    end = max(ts(r[2] + ":00") for r in rows) + dt.timedelta(days=1)
+    for customer, f in found.items():
+        own = [r for r in rows if r[0] == customer]
+        dates = sorted({r[1]: ts(r[2] + ":00") for r in own}.values())
+        gaps = [(b - a).days for a, b in zip(dates, dates[1:])]
+        assert (f.Tenure, f.DistinctProducts, f.Frequency) == ((end - dates[0]).days, len({r[4] for r in own}), len(dates))
+        assert f.AvgInterPurchaseDays == pytest.approx(sum(gaps) / len(gaps))
+        recent = sum(r[3] for r in own if ts(r[2] + ":00") >= end - dt.timedelta(days=90))
+        assert f.RecentRevenueShare == pytest.approx(recent / sum(r[3] for r in own))
+        assert f.AvgItemsPerInvoice == pytest.approx(sum(r[5] for r in own) / len(dates))
+    once = FE.customer_features(clean_frame(spark, rows[:1])).first()
+    assert (once.Tenure, once.AvgInterPurchaseDays, once.RecentRevenueShare) == (1, 1, 1.0)
 
 
 def test_items_share_and_single_day(spark):
