@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlens.session import materialize
+
 MAX_BITS = 1 << 28
 BITS_PER_KEY = 16
 
@@ -26,14 +28,14 @@ def _slots(key: Column, bits: int) -> list[Column]:
 
 
 def _words(slots: DataFrame, bits: int) -> Column:
-    """The filter with the bits in column `slot` set, as a scalar subquery."""
+    """The filter with the bits in column `slot` set, as a scalar subquery over its written form."""
     spark = slots.sparkSession
     words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")
     )
     whole = spark.range(bits // 64).withColumnRenamed("id", "word").join(words, "word", "left")
     one = whole.agg(F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("w"))
-    return one.select(F.col("w.bits")).scalar()
+    return materialize(one.select(F.col("w.bits").alias("bits"))).scalar()  # built once, however often it is probed
 
 
 def _contains(words: Column, key: Column, bits: int) -> Column:

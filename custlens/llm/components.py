@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both, strict=True)
+        large = materialize(_to_smallest(both, strict=True))
         links = materialize(_to_smallest(large, strict=False))
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
