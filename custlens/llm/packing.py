@@ -58,11 +58,11 @@ def _slow_encoder(vocabulary: str):
     return Tokenizer.from_str(vocabulary)
 
 
-def _token_ids(text: str, vocabulary: str) -> list[int]:
+def _token_ids(text: str, encoder, vocabulary: str) -> list[int]:
     """The ids of a text. The fast encoder fails at about a million white spaces in a row; such texts take the slow one."""
     if len(text) >= LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
         return _slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids
-    return _encoder(vocabulary).encode(text, allowed_special="all")
+    return encoder.encode(text, allowed_special="all")
 
 
 def token_pieces(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text", window: int = WINDOW, keep_ids: bool = True) -> DataFrame:
@@ -72,10 +72,11 @@ def token_pieces(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text: s
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary)  # once per task: looking it up compares the whole vocabulary
         for batch in words.slices(batches, text):
             starts, lengths, sums, totals, owner, kept = [], [], [], [], [], []
             for i, value in enumerate(batch.column(text).to_pylist()):
-                ids = np.array([*_token_ids(value or "", vocabulary), END], "<u4")
+                ids = np.array([*_token_ids(value or "", encoder, vocabulary), END], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     starts.append(start)

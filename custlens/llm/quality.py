@@ -28,6 +28,7 @@ DIRECTIONS = 64
 MAX_LABELLED = 4096  # texts to learn from, the same choice on every run
 NEIGHBOURS = 7
 SHARPNESS = 8  # power of the cosine that weighs a vote
+SLICE_BYTES = 512 << 10  # of text at a time; each text takes 16 kB of counts
 
 
 def feature_counts(texts: pa.Array) -> np.ndarray:
@@ -104,7 +105,7 @@ def _rarity(texts: DataFrame, text: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES + 1, np.int64)  # the last place counts the documents
-        for batch in words.slices(batches, text):
+        for batch in words.slices(batches, text, SLICE_BYTES):
             seen[:-1] += (feature_counts(batch.column(text)) > 0).sum(axis=0)
             seen[-1] += batch.num_rows
         yield pa.RecordBatch.from_pydict({"feature": np.arange(len(seen)), "documents": seen})
@@ -125,7 +126,7 @@ def fit_quality(df: DataFrame, labels: DataFrame, label: str = "quality", id_col
     chosen = known.orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, text):
+        for batch in words.slices(batches, text, SLICE_BYTES):
             counts = feature_counts(batch.column(text)).clip(0, 65535).astype("<u2")
             yield pa.RecordBatch.from_pydict(
                 {"id": batch.column(id_col), "label": batch.column("__label").cast(pa.int64()), "counts": [x.tobytes() for x in counts]}
@@ -155,7 +156,7 @@ def score_quality(df: DataFrame, model: QualityModel | None, text: str = "text")
     shared = df.sparkSession.sparkContext.broadcast(model)  # bounded by MAX_LABELLED, FEATURES and DIRECTIONS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, text):
+        for batch in words.slices(batches, text, SLICE_BYTES):
             scores = shared.value.score(feature_counts(batch.column(text)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
