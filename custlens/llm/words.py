@@ -64,6 +64,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + most, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers wait for their next task; what they hold is lost to others
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
