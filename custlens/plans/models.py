@@ -37,6 +37,7 @@ CLV_CANDIDATES = ["linear_regression", "random_forest", "gradient_boosting", "tw
 CHURN_CANDIDATES = ["logistic_regression", "random_forest", "gradient_boosting"]
 DEFAULT_SEED = 42
 MAX_LEVELS = 10_000
+CUSTOMERS_PER_TASK = 50_000
 
 
 @dataclass
@@ -143,6 +144,13 @@ def load_design(spark: SparkSession, path: str) -> Design:
     return Design.from_json(spark.read.parquet(path).first()["design"])
 
 
+def stored_by_key(rows: DataFrame, size: int, key: str = KEY) -> DataFrame:
+    """About `size` rows, stored in an order that they alone decide: tree models sample by position,
+    so the same rows give the same model. Small tables take one task, as a fit runs hundreds of short jobs."""
+    parts = max(1, -(-size // CUSTOMERS_PER_TASK))
+    return materialize(rows.repartition(parts, key).sortWithinPartitions(key))
+
+
 # ---------------------------------------------------------------- splits
 
 
@@ -257,8 +265,10 @@ class ChurnModel:
         return self.with_scores(df).select(key, "probability")
 
 
-def fit_churn(train: DataFrame, kind: str, p: ModelParams, label: str = "ChurnLabel") -> ChurnModel:
-    design = fit_design(train, CHURN_NUMERIC, "ClusterLabel")
+def fit_churn(
+    train: DataFrame, kind: str, p: ModelParams, label: str = "ChurnLabel", numeric: list[str] = CHURN_NUMERIC
+) -> ChurnModel:
+    design = fit_design(train, numeric, "ClusterLabel")
     x = train.select(design.vector().alias("features"), F.col(label).cast("double").alias("label"))
     if kind == "logistic_regression":
         n = max(1, x.count())
@@ -273,23 +283,25 @@ def fit_churn(train: DataFrame, kind: str, p: ModelParams, label: str = "ChurnLa
 # ---------------------------------------------------------------- parallel fitting
 
 
-def _parallel(fn, items: list, parallelism: int):
+def in_parallel(fn, items: list, parallelism: int):
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fn, items))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
-def clv_model_selection(dataset: DataFrame, p: ModelParams = ModelParams(), candidates: list[str] = CLV_CANDIDATES):
-    """Holdout metrics and CV R² per candidate; returns (table, best kind)."""
+def clv_model_selection(
+    dataset: DataFrame, p: ModelParams = ModelParams(), candidates: list[str] = CLV_CANDIDATES, cross_validate: bool = True
+):
+    """Holdout metrics and CV R² per candidate; returns (table, best kind). The CV figures never decide."""
     data = materialize(folds(holdout_split(dataset, p.holdout, p.seed), p.folds, p.seed))
     train, test = data.where(~F.col("holdout")), data.where(F.col("holdout"))
-    jobs = [(c, None) for c in candidates] + [(c, f) for c in candidates for f in range(p.folds)]
+    jobs = [(c, None) for c in candidates] + [(c, f) for c in candidates for f in range(p.folds) if cross_validate]
 
     def run(job):
         kind, fold = job
@@ -300,7 +312,7 @@ def clv_model_selection(dataset: DataFrame, p: ModelParams = ModelParams(), cand
         return pred.select(KEY, F.lit(kind).alias("model"), F.lit(-1 if fold is None else fold).alias("fold"),
                            F.col("FutureRevenue").alias("y"), F.col("prediction").alias("s"))
 
-    preds = materialize(_union(_parallel(run, jobs, p.parallelism)))
+    preds = materialize(union_all(in_parallel(run, jobs, p.parallelism)))
     hold = preds.where(F.col("fold") == -1)
     reg = metrics.regression_metrics_by(hold, "model", "y", "s")
     sp = metrics.spearman_by(hold, "model", "y", "s").select("model", "spearman")
@@ -323,13 +335,15 @@ def clv_model_selection(dataset: DataFrame, p: ModelParams = ModelParams(), cand
     return result, best
 
 
-def churn_model_selection(dataset: DataFrame, p: ModelParams = ModelParams(), candidates: list[str] = CHURN_CANDIDATES):
-    """Stratified holdout metrics and stratified CV AUC per candidate; returns (table, best kind)."""
-    split = stratified_split(dataset, "ChurnLabel", p.holdout, p.seed)
-    data = materialize(split)
-    train = materialize(stratified_folds(data.where(~F.col("holdout")), "ChurnLabel", p.folds, p.seed))
+def churn_model_selection(
+    dataset: DataFrame, p: ModelParams = ModelParams(), candidates: list[str] = CHURN_CANDIDATES, cross_validate: bool = True
+):
+    """Stratified holdout metrics and stratified CV AUC per candidate; returns (table, best kind). The CV figures never decide."""
+    size = dataset.count()
+    data = stored_by_key(stratified_split(dataset, "ChurnLabel", p.holdout, p.seed), size)
+    train = stored_by_key(stratified_folds(data.where(~F.col("holdout")), "ChurnLabel", p.folds, p.seed), size)
     test = data.where(F.col("holdout"))
-    jobs = [(c, None) for c in candidates] + [(c, f) for c in candidates for f in range(p.folds)]
+    jobs = [(c, None) for c in candidates] + [(c, f) for c in candidates for f in range(p.folds) if cross_validate]
 
     def run(job):
         kind, fold = job
@@ -340,7 +354,7 @@ def churn_model_selection(dataset: DataFrame, p: ModelParams = ModelParams(), ca
         return pred.select(KEY, F.lit(kind).alias("model"), F.lit(-1 if fold is None else fold).alias("fold"),
                            F.col("ChurnLabel").alias("y"), F.col("probability").alias("p"))
 
-    preds = materialize(_union(_parallel(run, jobs, p.parallelism)))
+    preds = materialize(union_all(in_parallel(run, jobs, p.parallelism)))
     hold = preds.where(F.col("fold") == -1)
     cls = metrics.classification_metrics_by(hold, "model", "y", "p")
     auc = metrics.roc_auc_by(hold, "model", "y", "p").select("model", "roc_auc")
@@ -369,7 +383,7 @@ def out_of_fold_clv(dataset: DataFrame, kind: str, p: ModelParams = ModelParams(
         part = data.where(F.col("Fold") == fold)
         return model.predict(part).join(part.select(KEY, "Fold"), KEY).select(KEY, "Fold", "prediction")
 
-    preds = _union(_parallel(run, list(range(p.folds)), p.parallelism))
+    preds = union_all(in_parallel(run, list(range(p.folds)), p.parallelism))
     score = F.greatest(F.col("prediction"), F.lit(0.0)) if clip else F.col("prediction")
     return preds.select(KEY, F.col("Fold").cast("int"), score.alias("PredictedCLV"))
 

@@ -31,7 +31,7 @@ from custlens.plans import decisions, models, segments
 from custlens.plans.features import churn_labels, clv_dataset, customer_features, rfm_at_snapshot, temporal_split
 from custlens.plans.registry import production_version, write_registry
 from custlens.plans.reports import table_fingerprint
-from custlens.plans.scores import DEFAULT_SEGMENT
+from custlens.plans.scores import DEFAULT_SEGMENT, churn_dataset
 from custlens.session import materialize, path_exists, work_path
 from custlens.sources.tables import read_table, table_path
 
@@ -67,6 +67,27 @@ class Trained:
     segment_table: DataFrame | None = None
 
 
+def fit_value_and_churn(
+    clv_data: DataFrame, labels: DataFrame, segment_of: DataFrame, p: models.ModelParams, cross_validate: bool = True
+) -> dict:
+    """The winning CLV and churn models of one training set, with their reports and the churn training table.
+
+    `segment_of` names the segment of each customer at the cutoff. Without `cross_validate` the
+    winners are the same, but the reports lack the cross-validated figures, which cost most of the fits.
+    """
+    # CLV: choose by holdout Spearman, out-of-fold scores for churn, full fit for serving.
+    clv_report, clv_best = models.clv_model_selection(clv_data, p, cross_validate=cross_validate)
+    oof = materialize(models.out_of_fold_clv(clv_data, clv_best, p))
+    clv = models.fit_clv(clv_data, clv_best, p)
+
+    # Churn: labels + OOF CLV (missing → median) + history segment (missing → default).
+    known = oof.select(models.KEY, "PredictedCLV").join(segment_of.select(models.KEY, "ClusterLabel"), models.KEY, "full")
+    churn_data = models.stored_by_key(churn_dataset(labels, known), clv_data.count())
+    churn_report, churn_best = models.churn_model_selection(churn_data, p, cross_validate=cross_validate)
+    churn = models.fit_churn(churn_data, churn_best, p)
+    return {"clv": clv, "churn": churn, "clv_report": clv_report, "churn_report": churn_report, "churn_data": churn_data}
+
+
 def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), horizon_days: int = 90) -> Trained:
     clean = materialize(clean)
     # Segments on all lines (for serving) and on history only (for the churn training set).
@@ -76,20 +97,9 @@ def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), ho
     rfm_hist = materialize(rfm_at_snapshot(history))
     seg_hist, _ = segments.fit_segmenter(rfm_hist, seed=p.seed)
 
-    # CLV: choose by holdout Spearman, out-of-fold scores for churn, full fit for serving.
-    clv_data = materialize(clv_dataset(clean, horizon_days))
-    clv_report, clv_best = models.clv_model_selection(clv_data, p)
-    oof = materialize(models.out_of_fold_clv(clv_data, clv_best, p))
-    clv_full = models.fit_clv(clv_data, clv_best, p)
-
-    # Churn: labels + OOF CLV (missing → median) + history segment (missing → default).
-    labels = churn_labels(clean, horizon_days)
-    hist_seg = segments.segment_customers(rfm_hist, seg_hist).select(models.KEY, "ClusterLabel")
-    from custlens.plans.scores import churn_dataset
-
-    churn_data = materialize(churn_dataset(labels, oof.select(models.KEY, "PredictedCLV").join(hist_seg, models.KEY, "full")))
-    churn_report, churn_best = models.churn_model_selection(churn_data, p)
-    churn_full = models.fit_churn(churn_data, churn_best, p)
+    clv_data = models.stored_by_key(clv_dataset(clean, horizon_days), rfm_hist.count())
+    fits = fit_value_and_churn(clv_data, churn_labels(clean, horizon_days), segments.segment_customers(rfm_hist, seg_hist), p)
+    churn_data, churn_full = fits["churn_data"], fits["churn"]
 
     probs = churn_full.predict(churn_data)
     scored = churn_data.select(models.KEY, "PredictedCLV", "ClusterLabel").join(probs, models.KEY).withColumnRenamed(
@@ -109,12 +119,12 @@ def train_all(clean: DataFrame, p: models.ModelParams = models.ModelParams(), ho
         "optimal_k": seg_all.k,
         "cluster_labels": {str(k): v for k, v in seg_all.labels.items()},
         "elbow_inertia": {str(r["k"]): r["inertia"] for r in inertia.collect()},
-        "clv_best_model": clv_best,
-        "churn_best_model": churn_best,
+        "clv_best_model": fits["clv"].kind,
+        "churn_best_model": churn_full.kind,
         "high_clv_threshold": threshold,
     }
-    return Trained(seg_all, clv_full, churn_full, threshold, clv_report, churn_report, scored, report, clv_data, churn_data,
-                   segment_table=segments.segment_customers(rfm_all, seg_all))
+    return Trained(seg_all, fits["clv"], churn_full, threshold, fits["clv_report"], fits["churn_report"], scored, report,
+                   clv_data, churn_data, segment_table=segments.segment_customers(rfm_all, seg_all))
 
 
 def training_report(t: Trained) -> DataFrame:
