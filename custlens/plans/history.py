@@ -116,12 +116,13 @@ def empty_log_schema() -> str:
 
 
 def in_batches(rows: DataFrame, size: int = 5) -> DataFrame:
-    """Tag rows with a batch id: runs of `size` consecutive rows in table order.
+    """Tag rows of a stored table with a batch id: runs of `size` consecutive rows of one file.
 
-    monotonically_increasing_id follows file order within each input split and
-    never mixes splits, so each batch holds consecutive rows of one split.
+    The id comes from the file and the row's place in it, not from how Spark splits the input,
+    so a replay on another cluster finds the same batches.
     """
-    return rows.withColumn("_batch", F.floor(F.monotonically_increasing_id() / F.lit(size)))
+    place = F.floor(F.col("_metadata.row_index") / F.lit(size))
+    return rows.select("*", F.xxhash64("_metadata.file_path", place).alias("_batch"))
 
 
 def history_read(

@@ -148,3 +148,22 @@ def test_read_invoice_csv_files(spark, scratch):
         fh.write("Invoice,Quantity\n1,2\n")
     with pytest.raises(MissingColumnsError, match="Missing expected columns"):
         read_invoice_csv(spark, bad)
+
+
+def test_a_replay_with_other_splits_adds_nothing(spark, scratch):
+    from custlens.plans.history import AuditLog, empty_log_schema, in_batches
+
+    path = f"{scratch}/served"
+    rows = [(None, i, 1.0, 0.5, "Loyal", "None", "v1", 2.0) for i in range(23)]
+    spark.createDataFrame(rows, empty_log_schema()).coalesce(1).write.option("parquet.block.size", 1).parquet(path)
+    audit = AuditLog(spark, f"{scratch}/log")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in ("128m", "500b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            batches = in_batches(spark.read.parquet(path))
+            assert sorted(r["count"] for r in batches.groupBy("_batch").count().collect()) == [3, 5, 5, 5, 5]
+            audit.append_batches(batches, "_batch")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.customer_id for r in audit.read().collect()) == list(range(23))
