@@ -1,118 +1,18 @@
-"""The append-only prediction audit log: appends, reads, summaries.
-
-Layout under the log root:
-
-* `data/`    — Parquet files, only ever appended; each row carries the batch id
-               and the attempt id of the write that produced it.
-* `commits/` — one small row per committed batch (batch id, attempt id),
-               appended after the batch's data is durable.
-
-Readers keep data rows whose (batch, attempt) is committed, so a batch whose
-write failed half-way is invisible, and retrying a batch (or replaying one
-already committed) never makes its rows appear twice. Nothing is rewritten, and
-a bulk append of many batches costs two writes, not one per batch.
-"""
+"""The prediction audit log's batches, pages and summaries."""
 
 from __future__ import annotations
 
-import logging
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.operators.ranking import exact_quantiles
+from custlens.plans.audit_log import LOG_COLUMNS, AuditLog
 from custlens.plans.registry import production_version
 from custlens.sources.tables import read_table
 from custlens.operators.scalars import attach_row
-from custlens.session import path_exists
-
-LOG_COLUMNS = [
-    "timestamp",
-    "customer_id",
-    "predicted_clv",
-    "churn_probability",
-    "cluster_label",
-    "recommended_action",
-    "model_version",
-    "latency_ms",
-]
-log = logging.getLogger(__name__)
-
-
-class AuditLog:
-    """Append-only audit table under `root`."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.data_path = os.path.join(root, "data")
-        self.commits_path = os.path.join(root, "commits")
-
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
-    def commits(self) -> DataFrame:
-        if not self._exists(self.commits_path):
-            return self.spark.createDataFrame([], "_batch bigint, _attempt string, committed_at timestamp")
-        return self.spark.read.parquet(self.commits_path)
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.commits().where(F.col("_batch") == F.lit(int(batch_id))).limit(1).count() > 0
-
-    def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Append one batch; returns False instead of raising when the write fails,
-        so a logging failure never fails the scoring request that produced it."""
-        try:
-            if self.is_committed(batch_id):
-                return True
-            attempt = uuid.uuid4().hex
-            tagged = rows.select(*LOG_COLUMNS).withColumns(
-                {"_batch": F.lit(int(batch_id)).cast("bigint"), "_attempt": F.lit(attempt)}
-            )
-            tagged.write.mode("append").parquet(self.data_path)
-            marker = self.spark.range(1).select(
-                F.lit(int(batch_id)).cast("bigint").alias("_batch"),
-                F.lit(attempt).alias("_attempt"),
-                F.current_timestamp().alias("committed_at"),
-            )
-            marker.coalesce(1).write.mode("append").parquet(self.commits_path)
-            return True
-        except Exception as exc:  # the audit write must not break serving
-            log.warning("audit batch %s not written: %s", batch_id, exc)
-            return False
-
-    def append_batches(self, rows: DataFrame, batch_col: str) -> None:
-        """Append many batches in one data write and one commit write.
-
-        Batches that are already committed are skipped, so replaying a run is
-        harmless.
-        """
-        attempt = uuid.uuid4().hex
-        done = self.commits().select("_batch").distinct()
-        tagged = rows.select(*LOG_COLUMNS, F.col(batch_col).cast("bigint").alias("_batch")).join(
-            done, "_batch", "left_anti"
-        ).withColumn("_attempt", F.lit(attempt))
-        tagged.write.mode("append").parquet(self.data_path)
-        written = self.spark.read.parquet(self.data_path).where(F.col("_attempt") == attempt)
-        written.select("_batch").distinct().select(
-            "_batch", F.lit(attempt).alias("_attempt"), F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(self.commits_path)
-
-    def read(self) -> DataFrame:
-        if not self._exists(self.data_path):
-            return self.spark.createDataFrame([], empty_log_schema())
-        winners = self.commits().groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-        data = self.spark.read.parquet(self.data_path)
-        return data.join(winners, ["_batch", "_attempt"], "left_semi").select(*LOG_COLUMNS)
-
-
-def empty_log_schema() -> str:
-    return (
-        "timestamp timestamp, customer_id bigint, predicted_clv double, churn_probability double, "
-        "cluster_label string, recommended_action string, model_version string, latency_ms double"
-    )
+from custlens.session import work_path
 
 
 def in_batches(rows: DataFrame, size: int = 5) -> DataFrame:
@@ -227,12 +127,18 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log as successive 5-row batches into a fresh audit table and read it back."""
-    import uuid
+    audit = AuditLog(spark, work_path(spark, "audit_log", uuid.uuid4().hex))
+    audit.append_batches(in_batches(_log(spark, data_dir), 5), "_batch")
+    return audit.read()
 
-    from custlens.session import work_path
 
+def history_compaction_job(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Append the log's 5-row batches in several goes, merge files after each, and read everything back."""
     audit = AuditLog(spark, work_path(spark, "audit_log", uuid.uuid4().hex))
-    audit.append_batches(in_batches(_log(spark, data_dir), 5), "_batch")
+    batches = in_batches(_log(spark, data_dir), 5)
+    for i in range(appends):
+        audit.append_batches(batches.where(F.pmod("_batch", F.lit(appends)) == i), "_batch")
+        audit.merge()
     return audit.read()
 
 

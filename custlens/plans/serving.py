@@ -19,7 +19,7 @@ from custlens.plans import decisions, explain, models
 from custlens.plans.aggregates import customer_products
 
 from custlens.plans.features import NUMERIC_FEATURES, customer_features
-from custlens.plans.history import AuditLog
+from custlens.plans.audit_log import AuditLog
 from custlens.plans.registry import pretty_name, production_version
 from custlens.plans.requests import request_triage, scenario_validation, write_invalid_scenarios, write_rejected
 from custlens.plans.scores import DEFAULT_SEGMENT
@@ -161,6 +161,7 @@ def audit_rows(scored_requests: DataFrame, latency_ms: Column | None = None) ->
         F.col("requested_at").alias("timestamp"),
         "customer_id", "predicted_clv", "churn_probability", "cluster_label", "recommended_action", "model_version",
         (latency_ms if latency_ms is not None else F.lit(0.0)).alias("latency_ms"),
+        "request_id",
     )
 
 

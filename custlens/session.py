@@ -73,6 +73,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below a path; none if the path doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for outputs a job owns."""
     root = ensure_checkpoint_dir(spark)

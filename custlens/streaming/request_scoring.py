@@ -1,51 +1,45 @@
-"""Score the request stream continuously and append results to an audit table.
+"""Score the request stream continuously and append the results to the audit log.
 
-A request counts once, however late it is sent again: each batch leaves out the
-request ids that earlier batches have written to the audit table. Each micro-batch is scored with the
-saved models against the feature table and written to its own batch folder:
-a replay after a restart rewrites the same folder, so no request is lost or
-logged twice.
+A request counts once, however late it is sent again: each micro-batch leaves out the
+requests that the log already answers. A micro-batch is one batch of the log, named by the
+stream's checkpoint and its number, so a replay after a restart adds nothing twice.
 """
 
 from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.plans.serving import score_requests
-from custlens.plans.training import Trained
-from custlens.session import path_exists
-from custlens.streaming.sources import read_batches, table_stream, write_batch
-
-AUDIT_SCHEMA = (
-    "request_id bigint, timestamp timestamp, customer_id bigint, predicted_clv double, churn_probability double, "
-    "cluster_label string, recommended_action string, model_version string, latency_ms double"
-)
+from custlens.plans.audit_log import LOG_COLUMNS, AuditLog, batch_key
+from custlens.plans.cleaning import clean_transactions
+from custlens.plans.features import customer_features
+from custlens.plans.registry import production_version
+from custlens.plans.serving import audit_rows, score_requests
+from custlens.plans.training import Trained, trained_for
+from custlens.session import materialize, work_path
+from custlens.sources.tables import invoice_lines, read_table
+from custlens.streaming.sources import table_stream
 
 
 def score_stream(
-    spark: SparkSession, requests: DataFrame, features: DataFrame, t: Trained, model_version: Column,
-    out_dir: str, checkpoint: str, available_now: bool = True,
+    requests: DataFrame, features: DataFrame, t: Trained, model_version: Column, audit: AuditLog, checkpoint: str,
+    available_now: bool = True,
 ):
-    audit_dir = os.path.join(out_dir, "audit")
+    """Start the stream that scores requests and appends them to `audit`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         started = time.time()
-        fresh = batch.drop("channel").dropDuplicates(["request_id"])
-        if path_exists(spark, audit_dir):
-            done = spark.read.parquet(audit_dir).where(F.col("batch_id") < batch_id).select("request_id")
-            fresh = fresh.join(done, "request_id", "left_anti")
+        answered = audit.read(with_requests=True).select("request_id")
+        fresh = batch.drop("channel").dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
         scored = score_requests(fresh, features, t, model_version, explanations=False).persist()
         scored.count()
         latency = (time.time() - started) * 1000.0
-        rows = scored.select(
-            "request_id", F.col("requested_at").alias("timestamp"), "customer_id", "predicted_clv", "churn_probability",
-            "cluster_label", "recommended_action", "model_version", F.lit(latency).alias("latency_ms"),
-        )
-        write_batch(rows, audit_dir, batch_id)
+        if not audit.append(audit_rows(scored, F.lit(latency)), batch_key(checkpoint, batch_id)):
+            raise RuntimeError(f"micro-batch {batch_id} isn't in the audit log; it is scored again at the next start")
         scored.unpersist()
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -54,19 +48,12 @@ def score_stream(
 
 
 def score_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    import uuid
-
-    from custlens.plans.cleaning import clean_transactions
-    from custlens.plans.features import customer_features
-    from custlens.plans.registry import production_version
-    from custlens.plans.training import trained_for
-    from custlens.session import materialize, work_path
-    from custlens.sources.tables import invoice_lines, read_table
-
+    """Score all requests as a stream and return what the audit log then holds."""
     t = trained_for(spark, data_dir)
     feats = materialize(customer_features(clean_transactions(invoice_lines(spark, data_dir))))
     version = spark.range(1).select(production_version(read_table(spark, data_dir, "model_registry"))).first()[0]
     out = work_path(spark, "request_stream", uuid.uuid4().hex)
-    q = score_stream(spark, table_stream(spark, data_dir, "score_requests"), feats, t, F.lit(version), out, os.path.join(out, "checkpoint"))
-    q.awaitTermination()
-    return read_batches(spark, os.path.join(out, "audit"), AUDIT_SCHEMA)
+    audit = AuditLog(spark, os.path.join(out, "audit_log"))
+    stream = score_stream(table_stream(spark, data_dir, "score_requests"), feats, t, F.lit(version), audit, os.path.join(out, "checkpoint"))
+    stream.awaitTermination()
+    return audit.read(with_requests=True).select("request_id", *LOG_COLUMNS)

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.plans.history import AuditLog, history_read, history_summary
+from custlens.plans.audit_log import AuditLog, empty_log_schema
+from custlens.plans.history import history_read, history_summary, in_batches
 from custlens.sources.csv_drops import ingest_csv_drops_job, parse_csv_drops, rejected_files
 from custlens.streaming.csv_ingest import RAW_SCHEMA, ingest_stream
 from custlens.streaming.sources import read_batches, table_stream
@@ -151,8 +152,6 @@ def test_read_invoice_csv_files(spark, scratch):
 
 
 def test_a_replay_with_other_splits_adds_nothing(spark, scratch):
-    from custlens.plans.history import AuditLog, empty_log_schema, in_batches
-
     path = f"{scratch}/served"
     rows = [(None, i, 1.0, 0.5, "Loyal", "None", "v1", 2.0) for i in range(23)]
     spark.createDataFrame(rows, empty_log_schema()).coalesce(1).write.option("parquet.block.size", 1).parquet(path)

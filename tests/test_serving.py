@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens.plans import models, registry, segments, serving, training
+from custlens.plans.audit_log import AuditLog
+from custlens.streaming.request_scoring import score_stream
 from tests.test_models import FAST, _dataset
 
 SCENARIOS = "scenario_id bigint, customer_id bigint, overrides array<struct<feature:string,value:double>>"
@@ -98,3 +100,21 @@ def test_requests_are_explained_once_per_customer_and_in_words(spark, customers,
         assert all(f.Direction == ("increase" if f.Contribution > 0 else "decrease") for f in row.top_features)
         assert row.explanations[1:] == [f"{f.Feature} ({f.Direction}, SHAP={f.Contribution:.4f})" for f in row.top_features]
     assert all(got[1, task][2:] == got[2, task][2:] for task in ("clv", "churn"))
+
+
+def test_streamed_requests_reach_the_shared_log_once(spark, customers, trained, scratch):
+    features, audit = customers.drop("FutureRevenue"), AuditLog(spark, f"{scratch}/log")
+    at = dt.datetime(2024, 1, 8)
+    schema = "request_id bigint, requested_at timestamp, customer_id bigint, include_explanations boolean, channel string"
+    # Made-up requests: one is sent again in a later file, one has no customer, one names an unknown one.
+    files = [[(1, 5), (2, 6), (2, 6), (3, None)], [(1, 5), (4, 7), (5, 9999)]]
+    batch = serving.score_requests(spark.createDataFrame([(9, at, 8, False)], schema.rsplit(",", 1)[0]), features, trained, F.lit("v1"), explanations=False)
+    assert audit.append(serving.audit_rows(batch), 0)
+    for rows in files:  # the stream stops after each file and goes on from its checkpoint
+        spark.createDataFrame([(r, at, c, False, "web") for r, c in rows], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        score_stream(stream, features, trained, F.lit("v1"), audit, f"{scratch}/checkpoint").awaitTermination()
+    got = {r.request_id: r for r in audit.read(with_requests=True).collect()}
+    assert set(got) == {1, 2, 4, 9} and audit.read().count() == 4
+    scores = {r.CustomerID: r.PredictedCLV for r in training.score_features(features, trained).collect()}
+    assert all(r.predicted_clv == pytest.approx(scores[r.customer_id]) and r.timestamp == at for r in got.values())
