@@ -31,7 +31,7 @@ MERGE_EVERY = 20
 SUMMARIES = {"invoices": [KEY, "Invoice", "InvoiceDate"], "products": [KEY, "StockCode"], "countries": [KEY, "Country"]}
 
 
-def _last_commit(spark: SparkSession, root: str, before: int | None = None) -> Row | None:
+def last_commit(spark: SparkSession, root: str, before: int | None = None) -> Row | None:
     """batch_id, since (first batch whose summaries count) and latest (newest InvoiceDate) of the newest commit."""
     path = os.path.join(root, "commits")
     if not path_exists(spark, path):
@@ -62,7 +62,7 @@ def add_files(lines: DataFrame, root: str, batch_id: int) -> None:
     Files that lack required columns change nothing but the table of rejected files.
     """
     spark = lines.sparkSession
-    last = _last_commit(spark, root, batch_id)
+    last = last_commit(spark, root, batch_id)
     write_batch(rejected_files(lines), os.path.join(root, "rejected_files"), batch_id)
     clean = materialize(clean_with_source(parse_csv_drops(lines)))
     latest = clean.agg(F.max("InvoiceDate")).first()[0]
@@ -107,7 +107,7 @@ def feature_stream(lines: DataFrame, root: str, available_now: bool = True):
 
 def current_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table after the last finished batch; empty before the first one."""
-    last = _last_commit(spark, root)
+    last = last_commit(spark, root)
     if last is None:
         types = {"CustomerID": "bigint", "Country": "string", "Frequency": "bigint", "DistinctProducts": "bigint"}
         types |= {"FirstPurchaseDate": "timestamp_ntz", "LastPurchaseDate": "timestamp_ntz"}

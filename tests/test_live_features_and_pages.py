@@ -10,7 +10,7 @@ from custlens.plans import aggregates, features, pages
 from custlens.plans.cleaning import clean_with_source
 from custlens.sources.by_customer import MissingTableError, lookup
 from custlens.sources.csv_drops import parse_csv_drops
-from custlens.streaming import live_features
+from custlens.streaming import live_dashboard, live_features
 from tests.conftest import clean_frame
 
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
@@ -71,6 +71,31 @@ def test_live_features_equal_a_batch_build(spark, scratch, monkeypatch, order):
     assert [r.missing_columns for r in spark.read.parquet(os.path.join(root, "rejected_files")).collect()] == [["Price"]]
 
 
+@pytest.mark.parametrize("merge_every", [20, 1])
+def test_live_dashboard_equals_the_nightly_tables(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(live_dashboard, "MERGE_EVERY", merge_every)
+    files, schema = _dropped_files(), "file_name string, line_no bigint, line string"
+    files["nobody.csv"] = [HEADER, ",S1,Item,1,2024-12-30 10:00:00,1.0,1,", "x,S1,Item,1,2024-12-30 10:00:00,0,99,Peru"]
+    root = os.path.join(scratch, "live")
+    drops = [spark.createDataFrame([(name, i + 1, x) for i, x in enumerate(rows)], schema) for name, rows in files.items()]
+    assert live_dashboard.headline_figures(spark, root).count() == 0
+    for i, lines in enumerate(drops):
+        if i == 2:  # this batch stops before its commit and runs again
+            with monkeypatch.context() as broken:
+                real = live_dashboard.write_batch
+                broken.setattr(live_dashboard, "write_batch", lambda df, path, n: 1 / 0 if path.endswith("commits") else real(df, path, n))
+                with pytest.raises(ZeroDivisionError):
+                    live_dashboard.add_files(lines, root, i)
+        live_dashboard.add_files(lines, root, i)
+    clean = clean_with_source(parse_csv_drops(spark.createDataFrame([(name, i + 1, x) for name, rows in files.items() for i, x in enumerate(rows)], schema))).cache()
+    for name in aggregates.AGGREGATE_TABLES:
+        got, expected = live_dashboard.current_table(spark, root, name), getattr(aggregates, name)(clean)
+        assert got.dtypes == expected.dtypes and sorted(map(str, _rows(got))) == sorted(map(str, _rows(expected))), name
+    figures = {(r.level, r.value): r for r in live_dashboard.headline_figures(spark, root).collect()}
+    assert figures["total", "all"].Customers == clean.select("CustomerID").distinct().count()
+    assert {v for level, v in figures if level == "country"} == {"Spain", "Italy", "Unknown"} and figures["month", "2024-12"].Orders == 0
+
+
 def test_pages_come_from_stored_tables(spark, scratch):
     clean = clean_frame(spark, [(c, f"{c}-{i}", f"2024-0{1 + i % 3}-05", 10.0 * (i + 1), f"S{i:02d}") for c in (1, 2) for i in range(12)])
     store, analytics = os.path.join(scratch, "store"), os.path.join(scratch, "analytics")
