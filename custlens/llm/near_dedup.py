@@ -15,11 +15,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,8 @@ from custlens.sources.tables import read_table
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+CROWD = 50  # elements of more nodes are joined by size too
+SIZE_STEP = 1.03  # sizes of one class differ by at most 3 %
 
 
 def _signed(df: DataFrame, text: str) -> DataFrame:
@@ -98,6 +101,37 @@ def _central_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared, materialize(pairs.where("node != pivot").select(*_ordered("node", "pivot")).distinct())
 
 
+def _least_common(sizes: Column, similarity: float) -> Column:
+    """How many elements two alike multisets share at least, given the sum of their sizes.
+
+    Their first common element leaves so many, itself included, in both.
+    """
+    return F.ceil(F.lit(similarity / (1 + similarity)) * sizes - 1e-6)
+
+
+def _by_partner_size(early: DataFrame, similarity: float) -> DataFrame:
+    """Add size_class and partner_class: rows meet only if each is of the size that the other looks for.
+
+    An element of many nodes (say, of a page template) is common to all, but mostly comes too
+    late in their order to be the first that two alike ones share. How late is too late
+    depends on the partner's size, so each row looks for every class of sizes by itself and
+    drops those for which it comes too late. Elements of few nodes need no classes.
+    """
+    size, crowded = F.col("size"), F.col("n") > CROWD
+
+    def size_class(x: Column) -> Column:
+        return F.floor(F.log(x) / F.lit(math.log(SIZE_STEP))).cast("int")
+
+    smallest = F.ceil(size * F.lit(similarity) - 1e-6)
+    classes = F.sequence(size_class(smallest), size_class(F.floor(size / F.lit(similarity) + 1e-6)))
+    rows = early.select("*", F.explode(F.when(crowded, classes).otherwise(F.array(F.lit(0)))).alias("partner_class"))
+    partner = F.when(crowded, F.greatest(smallest, F.pow(F.lit(SIZE_STEP), "partner_class") * (1 - 1e-9))).otherwise(smallest)
+    return rows.where(size - F.col("at") >= _least_common(size + partner, similarity)).select(
+        "node", "component", "size", "at", "element",
+        F.when(crowded, size_class(size)).otherwise(0).alias("size_class"), "partner_class",
+    )
+
+
 def _open_pairs(shared: DataFrame, links: DataFrame, rows: DataFrame, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Pairs between components that meet in a bucket and may still be alike, and the bags of their nodes."""
     named = shared.where("n > 2").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -109,12 +143,11 @@ def _open_pairs(shared: DataFrame, links: DataFrame, rows: DataFrame, text: str,
     rarest = elements.join(common, "element").groupBy("node", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("all"))
     reach = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-6).cast("int") + 1
     early = rarest.select("node", "component", "size", F.posexplode(F.slice("all", F.lit(1), reach)).alias("at", "e")).where("e.n > 1")
-    early = materialize(early.select("node", "component", "size", "at", F.col("e.element").alias("element")))
-    other = early.toDF("node2", "component2", "size2", "at2", "element")
-    # Of two alike multisets, the first common element leaves enough elements after it in both.
-    shared_least = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("size") + F.col("size2")) - 1e-6)
-    room = (F.col("size") - F.col("at") >= shared_least) & (F.col("size2") - F.col("at2") >= shared_least)
-    pairs = early.join(other, (early["element"] == other["element"]) & (F.col("component") < F.col("component2")) & room)
+    early = materialize(_by_partner_size(early.select("node", "component", "size", "at", "e.element", "e.n"), similarity))
+    other = early.toDF("node2", "component2", "size2", "at2", "element", "partner_class", "size_class")
+    least = _least_common(F.col("size") + F.col("size2"), similarity)
+    room = (F.col("size") - F.col("at") >= least) & (F.col("size2") - F.col("at2") >= least)
+    pairs = early.join(other, ["element", "size_class", "partner_class"]).where((F.col("component") < F.col("component2")) & room)
     return materialize(pairs.select(*_ordered("node", "node2")).distinct()), bags
 
 

@@ -99,6 +99,21 @@ def test_near_classes_match_brute_force(spark):
     assert len(odd) == 6  # three without words, one of "one two", the long one, the plain one
 
 
+@pytest.mark.parametrize("crowd", [2, 50])
+def test_the_exact_join_finds_all_alike_texts(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    rng, texts = random.Random(8), []
+    for i in range(70):  # made-up pages of one template: bodies of many lengths, some of them nearly the same
+        body = [f"b{rng.choice([i, i % 7])}w{j}" for j in range(rng.randrange(4, 45))]
+        texts.append(" ".join(_text(1, 100).split() + body))
+    bags = [_bag(t) for t in texts]
+    alike = {(a, b) for b in range(70) for a in range(b) if _similar(bags[a], bags[b]) >= 0.8}
+    rows = spark.createDataFrame(list(enumerate(texts)), "__row bigint, text string")
+    bucket = rows.select(F.lit(1).alias("key"), F.col("__row").alias("node"), F.lit(70).alias("n"))
+    pairs, nodes = near_dedup._open_pairs(bucket, spark.createDataFrame([], "a bigint, b bigint"), rows, "text", 0.8)
+    assert {tuple(r) for r in near_dedup._alike(pairs, nodes, 0.8).collect()} == alike and 50 < len(alike) < 2000
+
+
 def test_bag_minhash_is_unbiased():
     a, b = "a b c d e " * 40 + _text(2, 60), "a b c d e " * 25 + _text(2, 90)
     hashes, owner = words.shingle_hashes(pa.array([a, b]))
