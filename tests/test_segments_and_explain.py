@@ -48,6 +48,23 @@ def test_all_runs_settle_on_the_whole_table_not_on_the_sample(spark, monkeypatch
     assert np.allclose(sorted(best[0].round(0).tolist()), [[0, 0], [0, 7], [5, 0]])
 
 
+def test_runs_that_settle_slowly_end_too(spark):
+    x = np.random.default_rng(5).uniform(size=(20_000, 2))
+    df = spark.createDataFrame(x.tolist(), "a double, b double")
+    for centres, inertia in kmeans.fit_all(df, ["a", "b"], [(40, s) for s in range(10)]).values():
+        own = ((x[:, None] - centres) ** 2).sum(axis=2)
+        assert inertia == pytest.approx(own.min(axis=1).sum())
+        moved = np.array([x[own.argmin(axis=1) == i].mean(axis=0) for i in range(40)])
+        assert ((x[:, None] - moved) ** 2).sum(axis=2).min(axis=1).sum() == pytest.approx(inertia, rel=1e-4)
+
+
+def test_a_distant_point_outside_an_even_sample_gets_its_centre(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE", 50)
+    x = np.concatenate([np.random.default_rng(6).normal(size=(20_000, 2)), [[100.0, 100.0]]])
+    fits = kmeans.fit_all(spark.createDataFrame(x.tolist(), "a double, b double"), ["a", "b"], [(2, s) for s in range(20)])
+    assert min(inertia for _, inertia in fits.values()) < 2 * len(x) * 1.1
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(80, 3)) * [1, 5, 20]
