@@ -88,3 +88,12 @@ def test_overrides_replace_only_named_features(spark):
     out = {r["scenario_id"]: r for r in apply_overrides(feats, scen, ["Recency", "Frequency", "Monetary"]).collect()}
     assert (out[1]["Recency"], out[1]["Frequency"], out[1]["Monetary"]) == (10.0, 3.0, 100.0)
     assert (out[2]["Recency"], out[2]["Frequency"], out[2]["Monetary"]) == (10.0, 239.5, 250000.0)
+
+
+def test_candidates_share_the_design_of_a_fold(spark, monkeypatch):
+    fitted, fit_design = [], models.fit_design
+    monkeypatch.setattr(models, "fit_design", lambda *a: fitted.append(a) or fit_design(*a))
+    p = models.ModelParams(rf_trees=3, rf_depth=3, folds=2)
+    table, _ = models.clv_model_selection(_dataset(spark, 200, "linear"), p, ["linear_regression", "random_forest"])
+    assert len(fitted) == 1 + p.folds
+    assert {r["model"] for r in table.where("r2 is not null and cv_r2_mean is not null").collect()} == {"linear_regression", "random_forest"}
