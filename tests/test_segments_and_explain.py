@@ -48,6 +48,20 @@ def test_all_runs_settle_on_the_whole_table_not_on_the_sample(spark, monkeypatch
     assert np.allclose(sorted(best[0].round(0).tolist()), [[0, 0], [0, 7], [5, 0]])
 
 
+def test_runs_that_meet_share_their_passes():
+    x = np.concatenate([np.random.default_rng(6).normal(c, 0.1, size=(50, 2)) for c in (0, 5)])
+    passes = []
+
+    def add_up(centres):
+        passes.append(len(centres))
+        return kmeans._sums(x, centres)
+
+    starts = {(2, 0): np.array([[0.0, 0.0], [4.0, 4.0]]), (2, 1): np.array([[6.0, 6.0], [1.0, 1.0]]), (1, 0): np.array([[0.0, 0.0]])}
+    fits = kmeans._settle(starts, add_up)
+    assert list(fits) == list(starts) and passes[:2] == [3, 2]
+    assert np.allclose(fits[2, 1][0], [x[:50].mean(axis=0), x[50:].mean(axis=0)]) and fits[2, 1][1] == fits[2, 0][1]
+
+
 def test_runs_that_settle_slowly_end_too(spark):
     x = np.random.default_rng(5).uniform(size=(20_000, 2))
     df = spark.createDataFrame(x.tolist(), "a double, b double")
