@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custlens.plans import models, registry, segments, serving, training
 from custlens.plans.audit_log import AuditLog
 from custlens.streaming.request_scoring import score_stream
+from tests.conftest import RAW_SCHEMA
 from tests.test_models import FAST, _dataset
 
 SCENARIOS = "scenario_id bigint, customer_id bigint, overrides array<struct<feature:string,value:double>>"
@@ -118,3 +119,15 @@ def test_streamed_requests_reach_the_shared_log_once(spark, customers, trained,
     assert set(got) == {1, 2, 4, 9} and audit.read().count() == 4
     scores = {r.CustomerID: r.PredictedCLV for r in training.score_features(features, trained).collect()}
     assert all(r.predicted_clv == pytest.approx(scores[r.customer_id]) and r.timestamp == at for r in got.values())
+
+
+def test_lines_are_parsed_once_until_the_table_changes(spark, scratch):
+    def add(customer):
+        row = ("I1", "S1", "Item", "2", "2024-01-05 10:00:00", "1.5", customer, "France")
+        spark.createDataFrame([row], RAW_SCHEMA).write.mode("append").parquet(f"{scratch}/invoice_lines.parquet")
+
+    add("7")
+    first = training.stored_clean(spark, scratch)
+    assert training.stored_clean(spark, scratch).inputFiles() == first.inputFiles()
+    add("8")
+    assert sorted(r.CustomerID for r in training.stored_clean(spark, scratch).collect()) == [7, 8]
