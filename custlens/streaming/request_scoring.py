@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.plans.audit_log import LOG_COLUMNS, AuditLog, batch_key
-from custlens.plans.cleaning import clean_transactions
 from custlens.plans.features import customer_features
 from custlens.plans.registry import production_version
 from custlens.plans.serving import audit_rows, score_requests
-from custlens.plans.training import Trained, trained_for
+from custlens.plans.training import Trained, stored_clean, trained_for
 from custlens.session import materialize, work_path
-from custlens.sources.tables import invoice_lines, read_table
+from custlens.sources.tables import read_table
 from custlens.streaming.sources import table_stream
 
 
@@ -50,7 +49,7 @@ def score_stream(
 def score_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all requests as a stream and return what the audit log then holds."""
     t = trained_for(spark, data_dir)
-    feats = materialize(customer_features(clean_transactions(invoice_lines(spark, data_dir))))
+    feats = materialize(customer_features(stored_clean(spark, data_dir)))
     version = spark.range(1).select(production_version(read_table(spark, data_dir, "model_registry"))).first()[0]
     out = work_path(spark, "request_stream", uuid.uuid4().hex)
     audit = AuditLog(spark, os.path.join(out, "audit_log"))
