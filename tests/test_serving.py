@@ -1,6 +1,7 @@
 """Scoring and what-if requests on small models trained here."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,13 @@ def test_streamed_requests_reach_the_shared_log_once(spark, customers, trained,
     assert all(r.predicted_clv == pytest.approx(scores[r.customer_id]) and r.timestamp == at for r in got.values())
 
 
+def test_out_of_fold_scores_are_those_of_the_training(spark, trained, scratch, monkeypatch):
+    scores = spark.createDataFrame([(1, 0, 2.5), (2, 3, 0.0)], "CustomerID bigint, Fold int, PredictedCLV double")
+    training.save_trained(spark, replace(trained, oof=scores), scratch)
+    monkeypatch.setattr(training, "trained_dir", lambda *_: scratch)
+    assert sorted(training.oof_clv_job(spark, "nowhere").collect()) == sorted(scores.collect())
+
+
 def test_lines_are_parsed_once_until_the_table_changes(spark, scratch):
     def add(customer):
         row = ("I1", "S1", "Item", "2", "2024-01-05 10:00:00", "1.5", customer, "France")
