@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +99,21 @@ def test_candidates_share_the_design_of_a_fold(spark, monkeypatch):
     table, _ = models.clv_model_selection(_dataset(spark, 200, "linear"), p, ["linear_regression", "random_forest"])
     assert len(fitted) == 1 + p.folds
     assert {r["model"] for r in table.where("r2 is not null and cv_r2_mean is not null").collect()} == {"linear_regression", "random_forest"}
+
+
+def test_medians_of_all_folds_take_one_pass(spark, monkeypatch):
+    data = models.folds(_dataset(spark, 120, "linear"), 3).cache()
+    alone = {f: models.fit_design(data if f is None else data.where(F.col("Fold") != f), NUMERIC_FEATURES, "Country") for f in (None, 0, 1, 2)}
+    passes, quantiles = [], models.exact_quantiles_by
+    monkeypatch.setattr(models, "exact_quantiles_by", lambda *a: passes.append(a) or quantiles(*a))
+    assert models._designs(data, [None, 0, 1, 2], NUMERIC_FEATURES, "Country", 4) == alone
+    assert len(passes) == 1
+    assert len({tuple(d.medians) for d in alone.values()}) == 4
+
+
+def test_stages_of_a_two_stage_model_are_fitted_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    for kind in (models.GBTClassifier, models.GBTRegressor):
+        monkeypatch.setattr(kind, "fit", lambda self, rows, fit=kind.fit: both.wait() >= 0 and fit(self, rows))
+    small = models.ModelParams(gbt_iters=2, gbt_depth=2)
+    assert set(models.fit_clv(_dataset(spark, 100, "buy"), "two_stage", small).models) == {"clf", "reg"}
