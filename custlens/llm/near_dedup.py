@@ -34,6 +34,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 CROWD = 50  # elements of more nodes are joined by size too
 SIZE_STEP = 1.03  # sizes of one class differ by at most 3 %
+SLICE_BYTES = 512 << 10  # of text at a time; hashing takes many times as much memory, and workers keep a part of it
 
 
 def _signed(df: DataFrame, text: str) -> DataFrame:
@@ -41,7 +42,7 @@ def _signed(df: DataFrame, text: str) -> DataFrame:
     schema = T.StructType([*df.schema.fields, T.StructField("__bag", T.LongType()), T.StructField("__bands", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, text):
+        for batch in words.slices(batches, text, SLICE_BYTES):
             n = batch.num_rows
             elements, owner, times = words.counted(*words.shingle_hashes(batch.column(text)))
             keys = bag_minhash.band_keys(bag_minhash.signatures(elements, owner, times, n, BANDS * ROWS), BANDS, ROWS)
@@ -61,7 +62,7 @@ def _bags(df: DataFrame, text: str) -> DataFrame:
     """(node, shingles): the multiset as a set, in which the n-th occurrence of a shingle is an element of its own."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, text):
+        for batch in words.slices(batches, text, SLICE_BYTES):
             elements, owner, times = words.counted(*words.shingle_hashes(batch.column(text)))
             at = np.repeat(np.arange(len(elements)), times)
             nth = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
 from custlens.llm import (
@@ -244,3 +245,16 @@ def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert set(docs.columns) == set(corpus_pipeline.mixed(spark, docs, small).columns)
     assert corpus_pipeline.run(spark, small).where("length between 1 and 2048").count() > 100
+
+
+def test_near_dedup_hashes_little_text_at_a_time():
+    class Rows:
+        schema = T.StructType([T.StructField("text", T.StringType())])
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} {'word ' * 2000}" for i in range(200)]})
+    signed = list(near_dedup._signed(Rows(), "text")(iter([batch])))
+    assert sum(b.num_rows for b in signed) == 200
+    assert max(sum(map(len, b.column("text").to_pylist())) for b in signed) <= 512 << 10
