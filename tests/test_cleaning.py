@@ -1,12 +1,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from custlens.functions.parsing import strict_timestamp_ntz
 from custlens.plans.cleaning import (
     CLEAN_TRANSACTIONS_SQL,
     PREPROCESSING_SUMMARY_SQL,
     clean_transactions,
     clean_transactions_job,
+    clean_with_source,
     preprocessing_summary,
     preprocessing_summary_job,
 )
@@ -84,3 +87,22 @@ def test_second_sixty_is_not_a_time(spark):
     rows = [("B1", "1", "x", "1", "2021-01-04 09:36:60", "1.0", "1.0", "UK"), ("B2", "1", "x", "1", "2021-01-04 23:59:59", "1.0", "1.0", "UK")]
     out = [r["Invoice"] for r in clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA)).collect()]
     assert out == ["B2"]
+
+
+def test_text_is_parsed_once_per_line(spark, capsys):
+    row = ("C1", "1", "x", "1", "2021-01-04 09:36:00", "1.0", "1.0", "UK")
+    raw = spark.createDataFrame([row], RAW_SCHEMA).withColumn("file_name", F.lit("a.csv")).withColumn("line_no", F.lit(1))
+    for clean in (clean_transactions(raw), clean_with_source(raw)):
+        clean.explain()
+        plan = capsys.readouterr().out
+        assert [plan.count(f"RLIKE({field}#") for field in ("quantity", "invoice_date", "price", "customer_id")] == [1, 1, 1, 1]
+
+
+def test_dates_that_do_not_exist_are_null(spark):
+    texts = {
+        "2024-02-29 00:00:00": dt.datetime(2024, 2, 29), "2023-12-31 23:59:59": dt.datetime(2023, 12, 31, 23, 59, 59),
+        "2023-02-29 00:00:00": None, "2023-04-31 10:00:00": None, "2023-13-01 10:00:00": None, "2023-00-10 10:00:00": None,
+        "2023-01-01 24:00:00": None, "2023-01-01 10:60:00": None, "2023-01-01T10:00:00": None, "2023-01-01 10:00:00Z": None,
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strict_timestamp_ntz(F.col("t")).alias("at")).collect()
+    assert {r["t"]: r["at"] for r in found} == texts
